@@ -38,7 +38,7 @@ def terms_by_count(docs: DataFrame, field: str = "id", size: int | None = 20) ->
     """One bucket per distinct non-null value of ``field``; top ``size`` by count, then term."""
     counts = (docs.where(F.col(field).isNotNull())
               .groupBy(F.col(field).alias("term")).agg(F.count(F.lit(1)).alias("doc_count")))
-    return top_k(counts, [F.desc("doc_count"), F.asc("term")], size).select("term", "doc_count", "rank")
+    return top_k(counts, [("doc_count", False), ("term", True)], size).select("term", "doc_count", "rank")
 
 
 def top_parents(docs: DataFrame, size: int | None, parent: str = "id") -> DataFrame:

@@ -151,7 +151,7 @@ def match_scored(docs: DataFrame, field: str, query: str) -> DataFrame:
 def match_ranked(docs: DataFrame, field: str, query: str) -> DataFrame:
     """All hits ranked by BM25 (ties by _id); the rank is computed without gathering the hits."""
     hits = match_scored(docs, field, query)
-    return top_k(hits, [F.desc("_score"), F.asc("_id")], None).select("_id", "_score", "rank")
+    return top_k(hits, [("_score", False), ("_id", True)], None).select("_id", "_score", "rank")
 
 
 def bool_query(docs: DataFrame, must: list[dict] | None = None, filter: list[dict] | None = None) -> DataFrame:
@@ -188,7 +188,7 @@ def search_top_n(docs: DataFrame, field: str, query: str, size: int = 10) -> Dat
     if size == 0:
         return total.select(F.lit(None).cast("string").alias("_id"), F.lit(None).cast("double").alias("_score"),
                             F.lit(None).cast("int").alias("rank"), "total")
-    best = top_k(hits, [F.desc("_score"), F.asc("_id")], size)
+    best = top_k(hits, [("_score", False), ("_id", True)], size)
     return best.select("_id", "_score", "rank", total.scalar().alias("total"))
 
 
@@ -202,4 +202,4 @@ def value_buckets(hits: DataFrame, field: str, size: int | None = 10) -> DataFra
     """Hits bucketed by the exact value of ``field``: top ``size`` by count, then value."""
     counts = (hits.where(F.col(field).isNotNull())
               .groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("doc_count")))
-    return top_k(counts, [F.desc("doc_count"), F.asc("value")], size)
+    return top_k(counts, [("doc_count", False), ("value", True)], size)

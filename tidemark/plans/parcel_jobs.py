@@ -106,7 +106,7 @@ def approx_top_parcels(spark: SparkSession, root: str, size: int = 20, counters:
                   .select(F.col("key").alias("id")))
     exact = (docs.join(candidates, "id", "left_semi")
              .groupBy("id").agg(F.count(F.lit(1)).alias("doc_count")))
-    return top_k(exact, [F.desc("doc_count"), F.asc("id")], size).select("id", "doc_count", "rank")
+    return top_k(exact, [("doc_count", False), ("id", True)], size).select("id", "doc_count", "rank")
 
 
 def match_all(spark: SparkSession, root: str, dataset: str = "parcels") -> DataFrame:

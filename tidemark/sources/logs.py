@@ -175,5 +175,6 @@ def read_published(spark: SparkSession, log_root: str, schema) -> DataFrame:
     dirs = committed_batches(spark, log_root)
     if not dirs:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("string"))
+    # The batch id comes back as the partition column of the batch=<id> folders.
     return (spark.read.schema(schema).option("basePath", log_root).parquet(*dirs)
-            .withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=([^/]+)", 1)))
+            .withColumn("batch", F.col("batch").cast("string")))
