@@ -65,3 +65,20 @@ def test_stream_table_equals_batch_across_restarts(spark, sf001, scratch):
 def test_stream_parcel_board_equals_batch(spark, sf001):
     assert_same(stream_jobs.stream_parcel_latest_status(spark, sf001),
                 parcel_jobs.latest_event_per_entity(spark, sf001, size=None).toPandas())
+
+
+def test_stream_index_equals_batch_across_restarts(spark, sf001, scratch):
+    from tidemark.plans import capture_jobs
+    from tidemark.streaming.indexing import read_index, run_stream_index_parcels
+
+    table = pq.read_table(f"{sf001}/parcel_posts.parquet").sort_by("post_seq")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    cuts = [0, 150, 330, table.num_rows]
+    for step in range(3):
+        part = table.slice(cuts[step], cuts[step + 1] - cuts[step])
+        name = "parcel_posts.parquet" if step == 0 else f"parcel_posts-{step}.parquet"
+        pq.write_table(part, os.path.join(feed, name))
+        run_stream_index_parcels(spark, feed, *(os.path.join(scratch, d) for d in ("docs", "rej", "state", "ckpt")))
+    assert_same(read_index(spark, os.path.join(scratch, "docs")),
+                capture_jobs.index_parcels_job(spark, sf001).toPandas())
