@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -21,6 +22,8 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 def _scalar(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return int((dt.datetime(v.year, v.month, v.day) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tidemark.plans import log_jobs, parcel_jobs, search_jobs
+from tidemark.plans import capture_jobs, log_jobs, parcel_jobs, search_jobs, stream_jobs
 
 PAIRS = [
     (log_jobs.latest_by_key, log_jobs.LATEST_BY_KEY_SQL),
@@ -42,6 +42,27 @@ PAIRS = [
     (search_jobs.regexp_query, search_jobs.REGEXP_QUERY_SQL),
     (search_jobs.analyze_text, search_jobs.ANALYZE_TEXT_SQL),
     (search_jobs.match_location_terms, search_jobs.MATCH_LOCATION_TERMS_SQL),
+    (search_jobs.search_top_n, search_jobs.SEARCH_TOP_N_SQL),
+    (search_jobs.bool_query, search_jobs.BOOL_QUERY_SQL),
+    (log_jobs.users_as_of, log_jobs.USERS_AS_OF_SQL),
+    (log_jobs.first_vs_latest_divergence, log_jobs.FIRST_VS_LATEST_DIVERGENCE_SQL),
+    (log_jobs.compact_user_log_job, log_jobs.COMPACT_USER_LOG_SQL),
+    (log_jobs.enrich_after_compaction, log_jobs.ENRICH_AFTER_COMPACTION_SQL),
+    (log_jobs.enrichment_miss_summary, log_jobs.ENRICHMENT_MISS_SUMMARY_SQL),
+    (log_jobs.partition_events_by_key_job, log_jobs.PARTITION_EVENTS_BY_KEY_SQL),
+    (log_jobs.consumer_lag, log_jobs.CONSUMER_LAG_SQL),
+    (log_jobs.snapshot_consumer_job, log_jobs.SNAPSHOT_CONSUMER_SQL),
+    (capture_jobs.capture_decode_report, capture_jobs.CAPTURE_DECODE_REPORT_SQL),
+    (capture_jobs.decode_captured_users, capture_jobs.DECODE_CAPTURED_USERS_SQL),
+    (capture_jobs.capture_to_documents_job, capture_jobs.CAPTURE_TO_DOCUMENTS_SQL),
+    (capture_jobs.enrich_captured_users_job, capture_jobs.ENRICH_CAPTURED_USERS_SQL),
+    (capture_jobs.capture_users_job, capture_jobs.CAPTURE_USERS_SQL),
+    (capture_jobs.publish_users_atomic_job, capture_jobs.PUBLISH_USERS_ATOMIC_SQL),
+    (stream_jobs.stream_table, log_jobs.LATEST_BY_KEY_SQL),
+    (stream_jobs.stream_enrich_job, log_jobs.ENRICH_FIRST_SQL),
+    (stream_jobs.stream_unmatched_events, log_jobs.UNMATCHED_FIRST_SQL),
+    (stream_jobs.stream_parcel_latest_status, parcel_jobs.LATEST_PER_PARCEL_SQL),
+    (stream_jobs.stream_capture_documents, capture_jobs.CAPTURE_TO_DOCUMENTS_SQL),
 ]
 
 

@@ -417,3 +417,90 @@ SELECT p."partition",
        (SELECT max("offset") FROM live l WHERE l."partition" = p."partition") AS last_offset
 FROM (SELECT DISTINCT "partition" FROM d) p
 """
+
+USERS_AS_OF_SQL = f"""
+WITH {_USERS_EFF}
+SELECT key, value, "timestamp", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM users_eff WHERE eff <= TIMESTAMPTZ '2024-02-15 00:00:00+00') t
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+FIRST_VS_LATEST_DIVERGENCE_SQL = f"""
+WITH f AS ({FIRST_BY_KEY_SQL}), l AS ({LATEST_BY_KEY_SQL}),
+d AS (SELECT DISTINCT key, "partition", "offset" FROM user_log WHERE key IS NOT NULL)
+SELECT f.key, f.value AS first_value, l.value AS latest_value,
+       (SELECT count(*) FROM d WHERE d.key = f.key AND d."offset" > f."offset") AS updates
+FROM f LEFT JOIN l ON f.key = l.key
+WHERE l.value IS NULL OR l.value <> f.value
+"""
+
+COMPACT_USER_LOG_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", txn_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn
+  FROM user_log WHERE key IS NOT NULL) t
+WHERE rn = 1
+"""
+
+ENRICH_AFTER_COMPACTION_SQL = f"""
+WITH c AS (SELECT key, value, "timestamp" FROM ({COMPACT_USER_LOG_SQL}) k WHERE value IS NOT NULL), {_EVENTS}
+SELECT ev.key, 'User ' || c.value || ' sent ' || ev.value AS value, ev."partition", ev."offset", ev."timestamp"
+FROM ev JOIN c ON ev.key = c.key AND c."timestamp" <= ev."timestamp"
+"""
+
+ENRICHMENT_MISS_SUMMARY_SQL = f"""
+WITH evall AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM event_log),
+lat AS ({ENRICH_LATEST_SQL}), fst AS ({ENRICH_FIRST_SQL}),
+base AS (
+  SELECT CAST((e."timestamp" AT TIME ZONE 'UTC') AS DATE) AS day,
+         (e.key IS NULL OR e.value IS NULL) AS is_dropped,
+         EXISTS (SELECT 1 FROM fst WHERE fst."partition" = e."partition" AND fst."offset" = e."offset") AS m_first,
+         EXISTS (SELECT 1 FROM lat WHERE lat."partition" = e."partition" AND lat."offset" = e."offset") AS m_latest
+  FROM evall e)
+SELECT 'first' AS mode, day, count(*) FILTER (WHERE NOT is_dropped) AS events,
+       count(*) FILTER (WHERE m_first) AS matched,
+       count(*) FILTER (WHERE NOT is_dropped AND NOT m_first) AS missed,
+       count(*) FILTER (WHERE is_dropped) AS dropped
+FROM base GROUP BY day
+UNION ALL
+SELECT 'latest', day, count(*) FILTER (WHERE NOT is_dropped), count(*) FILTER (WHERE m_latest),
+       count(*) FILTER (WHERE NOT is_dropped AND NOT m_latest), count(*) FILTER (WHERE is_dropped)
+FROM base GROUP BY day
+"""
+
+PARTITION_EVENTS_BY_KEY_SQL = """
+SELECT key, count(*) AS records, CAST(1 AS INTEGER) AS partitions
+FROM (SELECT DISTINCT key, "partition", "offset" FROM event_log WHERE key IS NOT NULL) d GROUP BY key
+"""
+
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT DISTINCT 'events' AS topic, "partition", "offset" FROM event_log
+           UNION SELECT DISTINCT 'users' AS topic, "partition", "offset" FROM user_log),
+p AS (SELECT topic, "partition", max("offset") + 1 AS end_offset, min("offset") AS first_offset, count(*) AS n
+      FROM r GROUP BY topic, "partition"),
+g AS (SELECT DISTINCT group_id FROM consumer_positions),
+pos AS (SELECT DISTINCT group_id, topic, "partition", next_offset FROM consumer_positions)
+SELECT g.group_id, p.topic, p."partition", pos.next_offset, p.end_offset,
+       greatest(p.end_offset - coalesce(pos.next_offset, p.first_offset), 0) AS lag_offsets,
+       CASE WHEN pos.next_offset IS NULL THEN p.n
+            ELSE (SELECT count(*) FROM r WHERE r.topic = p.topic AND r."partition" = p."partition"
+                  AND r."offset" >= pos.next_offset) END AS lag_records
+FROM g CROSS JOIN p
+LEFT JOIN pos ON pos.group_id = g.group_id AND pos.topic = p.topic AND pos."partition" = p."partition"
+"""
+
+SNAPSHOT_CONSUMER_SQL = """
+WITH d AS (SELECT DISTINCT u.key, u.value, u."partition", u."offset", u."timestamp"
+           FROM user_log u LEFT JOIN txn_markers m ON u.txn_id = m.txn_id
+           WHERE u.txn_id IS NULL OR m.outcome = 'COMMIT'),
+pos AS (SELECT "partition", max(next_offset) AS nx FROM consumer_positions
+        WHERE group_id = 'name-consumer' AND topic = 'users' GROUP BY "partition"),
+c AS (SELECT d.* FROM d LEFT JOIN pos ON d."partition" = pos."partition" WHERE pos.nx IS NULL OR d."offset" >= pos.nx)
+SELECT key, value FROM (
+  SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY
+    CASE WHEN key IS NULL THEN "timestamp" END DESC NULLS LAST,
+    CASE WHEN key IS NULL THEN "partition" END DESC NULLS LAST,
+    "offset" DESC, "partition" DESC) AS rn
+  FROM c) t
+WHERE rn = 1
+"""

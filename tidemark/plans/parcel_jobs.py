@@ -214,3 +214,8 @@ FROM parcel_docs GROUP BY _index
 """
 
 MATCH_ALL_SQL = "SELECT _id, 1.0::DOUBLE AS _score FROM parcel_docs"
+
+LATEST_PER_PARCEL_SQL = f"""
+WITH {_LATEST}
+SELECT id, doc_count, _id, _index, "time", status FROM latest
+"""

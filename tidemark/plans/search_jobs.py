@@ -129,3 +129,19 @@ SELECT location, doc_count, CAST(rank AS INTEGER) AS rank FROM (
   WHERE list_has_any({_WORDS.format(f='"User".Location')}, ['united', 'states'])
   GROUP BY "User".Location) t WHERE rank <= 10
 """
+
+SEARCH_TOP_N_SQL = f"""
+WITH ranked AS ({MATCH_RANKED_SQL})
+SELECT _id, _score, rank, (SELECT count(*) FROM ranked) AS total FROM ranked WHERE rank <= 10
+"""
+
+BOOL_QUERY_SQL = f"""
+WITH t AS (SELECT _id, {_WORDS.format(f='"User".Name')} AS w FROM tweet_docs),
+s AS (SELECT count(*) FILTER (WHERE len(w) > 0)::DOUBLE AS n_docs,
+             avg(len(w)) FILTER (WHERE len(w) > 0) AS avgdl,
+             count(*) FILTER (WHERE list_contains(w, 'ibrock'))::DOUBLE AS n FROM t),
+f AS (SELECT _id, len(w)::DOUBLE AS dl, len(list_filter(w, lambda x: x = 'ibrock'))::DOUBLE AS tf
+      FROM t WHERE list_contains(w, 'ibrock'))
+SELECT f._id, ln(1 + (n_docs - n + 0.5) / (n + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS _score
+FROM f, s
+"""
