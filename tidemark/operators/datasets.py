@@ -98,6 +98,9 @@ def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | Non
     exploded into (key, value) pairs, typed, and the object values feed the
     next level. Array elements add no paths. Columns: path, json_type, docs.
     """
+    from tidemark.session import checkpoint_root
+
+    checkpoint_root(bodies.sparkSession)
     doc_id = F.col(id_col) if id_col else F.monotonically_increasing_id()
     level = (bodies.select(doc_id.alias("_doc"), F.col(body_col).alias("_text"))
              .where(F.try_parse_json("_text").isNotNull()
@@ -114,8 +117,10 @@ def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | Non
         typed = pairs.select("_doc", "path", _json_type(F.col("_v"), F.col("_rawv")).alias("json_type"), "_rawv")
         step = typed.select("_doc", "path", "json_type")
         found = step if found is None else found.unionByName(step)
+        # Each level's objects are checkpointed, so deeper levels never recompute shallower ones.
         level = (typed.where(F.col("json_type") == "object")
-                 .select("_doc", F.concat("path", F.lit(".")).alias("_prefix"), F.col("_rawv").alias("_text")))
+                 .select("_doc", F.concat("path", F.lit(".")).alias("_prefix"), F.col("_rawv").alias("_text"))
+                 .checkpoint(eager=True))
         if level.isEmpty():
             break
     return (found.groupBy("path", "json_type")

@@ -133,8 +133,11 @@ def enrich_after_compaction(spark: SparkSession, root: str,
 def enrichment_miss_summary(spark: SparkSession, root: str,
                             split_rows: int = E.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Per mode and UTC day: events enriched, missed, and dropped for a null key or value."""
-    events = L.distinct_records(_events(spark, root))
-    dropped = (events.where(F.col("key").isNull() | F.col("value").isNull())
+    # Only the null tests of key and value are needed: the payload never enters the shuffle.
+    events = L.distinct_records(_events(spark, root).select(
+        "topic", "partition", "offset", "timestamp",
+        (F.col("key").isNull() | F.col("value").isNull()).alias("_dropped")))
+    dropped = (events.where(F.col("_dropped"))
                .groupBy(utc_day(F.col("timestamp")).alias("day"))
                .agg(F.count(F.lit(1)).alias("dropped")))
     out = None

@@ -26,6 +26,7 @@ STATE_SCHEMA = "seen boolean, name string, max_ts long"
 
 
 def _step(mode: str):
+    import numpy as np
     import pandas as pd
 
     def run(key, batches, state):
@@ -48,21 +49,25 @@ def _step(mode: str):
             users = users.assign(t=users["ts_us"])
         rows = pd.concat([users.assign(order=0), events.assign(t=events["ts_us"], order=1)], ignore_index=True)
         rows = rows.sort_values(["t", "order", "offset", "partition"], kind="mergesort")
-        out_user, out_matched = [], []
-        for side, value in zip(rows["order"].tolist(), rows["value"].tolist()):
-            if side == 0:
-                seen, name = True, (value if isinstance(value, str) else None)
-                continue
-            matched = bool(seen) and (name is not None)
-            out_user.append(name if matched else None)
-            out_matched.append(matched)
+        is_user = (rows["order"] == 0).to_numpy()
+        names = np.array([v if isinstance(v, str) else None for v in rows["value"].to_numpy()[is_user]] + [None],
+                         dtype=object)
+        # For each event, how many user rows precede it in this batch (0: the stored version applies).
+        before = np.cumsum(is_user)[~is_user]
+        has_batch_version = before > 0
+        event_names = np.where(has_batch_version, names[np.maximum(before - 1, 0)], name)
+        event_seen = has_batch_version | bool(seen)
+        matched = event_seen & np.array([n is not None for n in event_names], dtype=bool)
+        if is_user.any():
+            seen, name = True, names[int(is_user.sum()) - 1]
         state.update((bool(seen), name, max_ts))
-        ev = rows[rows["order"] == 1]
+        ev = rows[~is_user]
         yield pd.DataFrame({"key": ev["key"].tolist(), "value": ev["value"].tolist(),
                             "partition": ev["partition"].astype("int32").tolist(),
                             "offset": ev["offset"].astype("int64").tolist(),
                             "ts_us": ev["ts_us"].astype("int64").tolist(),
-                            "user": out_user, "matched": out_matched})
+                            "user": [n if m else None for n, m in zip(event_names, matched)],
+                            "matched": matched.tolist()})
 
     return run
 
