@@ -76,3 +76,45 @@ def test_compaction_and_partitioning_written(spark, sf001, scratch):
     assert per_key.where("n > 1").count() == 0
     assert parts.count() == spark.read.parquet(f"{sf001}/event_log.parquet").dropDuplicates(["partition", "offset"]).count()
     assert "_SUCCESS" in os.listdir(f"{scratch}/parts")
+
+
+def test_snapshot_consumer_commits_positions(spark, sf001, scratch):
+    log_jobs.run_snapshot_consumer_job(spark, sf001, scratch)
+    snap = L.read_published(spark, f"{scratch}/snapshot", "key string, value string").drop("batch")
+    assert_same(snap, log_jobs.snapshot_consumer_job(spark, sf001).toPandas())
+    second_batch = log_jobs.run_snapshot_consumer_job(spark, sf001, scratch)
+    # The log did not grow, so the resumed group consumes nothing the second time.
+    second = L.read_published(spark, f"{scratch}/snapshot", "key string, value string")
+    assert second.where(F.col("batch") == second_batch).count() == 0
+    positions = L.read_published(spark, f"{scratch}/positions",
+                                 "group_id string, topic string, partition int, next_offset long")
+    users = pd.read_parquet(f"{sf001}/user_log.parquet")
+    ends = users.groupby("partition")["offset"].max() + 1
+    for r in positions.collect():
+        assert r["next_offset"] <= ends[r["partition"]]
+
+
+def test_state_store_report(spark, sf001, scratch):
+    from tidemark.plans import stream_jobs
+    from tidemark.streaming.tables import state_store_stats
+    stream_jobs.run_stream_table(spark, sf001, f"{scratch}/table", f"{scratch}/ckpt", "first")
+    stats = state_store_stats(spark, f"{scratch}/ckpt").groupBy("partition").agg(F.sum("keys").alias("keys"))
+    assert_same(stats, log_jobs.state_stats(spark, sf001).select("partition", "keys").toPandas())
+
+
+def test_invalid_time_policy(spark):
+    from tidemark.functions.time import enforce_valid_times
+    df = spark.createDataFrame([(-1,), (0,), (1,)], "ms long").select(F.timestamp_millis("ms").alias("timestamp"))
+    assert enforce_valid_times(df, "skip").count() == 2
+    with pytest.raises(Exception):
+        enforce_valid_times(df, "fail").collect()
+
+
+def test_custom_joiner_drops_nulls(spark, sf001):
+    from tidemark.operators import enrich as E
+    from tidemark.operators import tables as T
+    users, events = spark.read.parquet(f"{sf001}/user_log.parquet"), spark.read.parquet(f"{sf001}/event_log.parquet")
+    looked = E.enrich(events, E.first_versions(T.first_by_key(users)), False)
+    only_seven = E.enriched_records(looked, lambda u, v: F.when(F.col("key") == "7", F.concat(u, F.lit(":"), v)))
+    rows = only_seven.collect()
+    assert rows and all(r["key"] == "7" and ":" in r["value"] for r in rows)

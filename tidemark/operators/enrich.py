@@ -138,11 +138,17 @@ def enrich(event_log: DataFrame, versions: DataFrame, tombstones_delete: bool,
     return looked.select(*EVENT_COLS, F.col("match.name").alias("user"), matched.alias("matched"))
 
 
-def enriched_records(looked: DataFrame) -> DataFrame:
-    """Matched events as output records: 'User <name> sent <event>' keyed like the event."""
+def enriched_records(looked: DataFrame, joiner=format_message) -> DataFrame:
+    """Matched events as output records keyed like the event.
+
+    ``joiner(user, event_value)`` is a Column function computing the output
+    value ('User <name> sent <event>' by default); rows where it returns null
+    are dropped. Being a Column expression, it stays inside generated code.
+    """
     return (looked.where("matched")
-            .select("key", format_message(F.col("user"), F.col("value")).alias("value"),
-                    "partition", "offset", "timestamp"))
+            .select("key", joiner(F.col("user"), F.col("value")).alias("value"),
+                    "partition", "offset", "timestamp")
+            .where(F.col("value").isNotNull()))
 
 
 def missed_records(looked: DataFrame) -> DataFrame:

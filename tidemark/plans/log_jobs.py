@@ -274,6 +274,31 @@ def snapshot_consumer_job(spark: SparkSession, root: str, group_id: str = "name-
     return T.key_value_snapshot(consumed)
 
 
+def run_snapshot_consumer_job(spark: SparkSession, root: str, out_root: str,
+                              group_id: str = "name-consumer") -> str:
+    """Resume, fold, then commit: the snapshot and the new positions are published in one batch.
+
+    Positions committed by earlier runs (``<out_root>/positions``) take
+    precedence over the group's positions table. The snapshot is written
+    before the positions, so a failure between them re-reads the same records
+    next time (at-least-once).
+    """
+    users = L.distinct_records(_users(spark, root))
+    visible = L.committed_records(users, read(spark, root, "txn_markers"))
+    committed = L.read_published(spark, f"{out_root}/positions",
+                                 "group_id string, topic string, partition int, next_offset long")
+    latest = (committed.where(F.col("group_id") == group_id)
+              .groupBy("group_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset")))
+    table = read(spark, root, "consumer_positions").join(latest, ["group_id", "topic", "partition"], "left_anti")
+    positions = table.unionByName(latest)
+    consumed = L.records_after_positions(visible, positions, "users", group_id)
+    batch = L.atomic_publish(T.key_value_snapshot(consumed), f"{out_root}/snapshot")
+    moved = L.next_positions(consumed).select(F.lit(group_id).alias("group_id"), F.lit("users").alias("topic"),
+                                              "partition", "next_offset")
+    L.atomic_publish(moved, f"{out_root}/positions", batch)
+    return batch
+
+
 def snapshot_consumer_positions(spark: SparkSession, root: str, group_id: str = "name-consumer") -> DataFrame:
     """The positions the snapshot consumer commits after its batch (greatest consumed offset + 1)."""
     users = L.distinct_records(_users(spark, root))

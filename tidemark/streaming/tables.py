@@ -45,3 +45,15 @@ def upsert_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, batch_id)
     return write
+
+
+def state_store_stats(spark, checkpoint: str) -> DataFrame:
+    """Keys held in a users-table stream's state store, per log partition and state partition.
+
+    Read with Spark's state data source from the query's checkpoint: this is
+    what a restart restores. Columns: partition, state_partition, keys.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return (state.groupBy(F.col("value.valueWithExtremumOrdering.partition").alias("partition"),
+                          F.col("partition_id").alias("state_partition"))
+            .agg(F.count(F.lit(1)).alias("keys")))
