@@ -22,19 +22,18 @@ def _misra_gries(k: int):
     import pandas as pd
 
     def summarize(batches):
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         rows = 0
         for pdf in batches:
             rows += len(pdf)
-            vc = pdf["key"].dropna().value_counts()
-            for key, c in vc.items():
-                counters[key] = counters.get(key, 0) + int(c)
+            counts = pdf["key"].dropna().value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {kk: c - cut for kk, c in counters.items() if c > cut}
-        out = pd.DataFrame({"key": list(counters.keys()),
-                            "count": pd.Series(list(counters.values()), dtype="int64")})
-        out["rows"] = pd.Series([0] * len(out), dtype="int64")
+                cut = int(counters.nlargest(k + 1).iloc[-1])
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"key": counters.index.astype(object),
+                            "count": counters.to_numpy(dtype="int64"),
+                            "rows": pd.Series([0] * len(counters), dtype="int64")})
         # One extra row carries the task's row count (key null).
         tail = pd.DataFrame({"key": [None], "count": pd.Series([0], dtype="int64"),
                              "rows": pd.Series([rows], dtype="int64")})
