@@ -30,44 +30,52 @@ def _step(mode: str):
     import pandas as pd
 
     def run(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         seen, name, max_ts = (state.get if state.exists else (False, None, None))
-        users = pdf[pdf["side"] == 0].drop_duplicates(["partition", "offset"]).sort_values(["offset", "partition"])
-        events = pdf[pdf["side"] == 1].drop_duplicates(["partition", "offset"])
+        side = pdf["side"].to_numpy()
+        ts = pdf["ts_us"].to_numpy(dtype="int64")
+        off = pdf["offset"].to_numpy(dtype="int64")
+        part = pdf["partition"].to_numpy(dtype="int64")
+        val = pdf["value"].to_numpy(dtype=object)
+        # Repeated records (same side, partition and offset) count once.
+        order = np.lexsort((off, part, side))
+        keep = np.ones(len(order), dtype=bool)
+        keep[1:] = ((side[order][1:] != side[order][:-1]) | (part[order][1:] != part[order][:-1])
+                    | (off[order][1:] != off[order][:-1]))
+        idx = order[keep]
+        users = idx[side[idx] == 0]
+        events = idx[side[idx] == 1]
+        users = users[np.lexsort((part[users], off[users]))]
         if mode == "latest":
-            prior = max_ts if max_ts is not None else -(2 ** 62)
-            eff = users["ts_us"].cummax().clip(lower=prior) if len(users) else users["ts_us"]
-            users = users.assign(t=eff)
+            t_users = np.maximum.accumulate(ts[users]) if len(users) else ts[users]
+            if max_ts is not None and len(users):
+                t_users = np.maximum(t_users, max_ts)
             if len(users):
-                max_ts = int(users["t"].max())
+                max_ts = int(t_users[-1])
         else:
-            users = users[users["value"].notna()]
-            if seen:
-                users = users.iloc[0:0]
-            else:
-                users = users.iloc[0:1]
-            users = users.assign(t=users["ts_us"])
-        rows = pd.concat([users.assign(order=0), events.assign(t=events["ts_us"], order=1)], ignore_index=True)
-        rows = rows.sort_values(["t", "order", "offset", "partition"], kind="mergesort")
-        is_user = (rows["order"] == 0).to_numpy()
-        names = np.array([v if isinstance(v, str) else None for v in rows["value"].to_numpy()[is_user]] + [None],
-                         dtype=object)
+            users = users[np.array([isinstance(v, str) for v in val[users]], dtype=bool)] if len(users) else users
+            users = users[:0] if seen else users[:1]
+            t_users = ts[users]
+        rows = np.concatenate([users, events])
+        t = np.concatenate([t_users, ts[events]])
+        is_user = np.concatenate([np.ones(len(users), dtype=bool), np.zeros(len(events), dtype=bool)])
+        # Merge order: time, user records before events, then log position.
+        merged = np.lexsort((part[rows], off[rows], ~is_user, t))
+        rows, is_user = rows[merged], is_user[merged]
+        names = np.array([v if isinstance(v, str) else None for v in val[rows[is_user]]] + [None], dtype=object)
         # For each event, how many user rows precede it in this batch (0: the stored version applies).
         before = np.cumsum(is_user)[~is_user]
         has_batch_version = before > 0
         event_names = np.where(has_batch_version, names[np.maximum(before - 1, 0)], name)
-        event_seen = has_batch_version | bool(seen)
-        matched = event_seen & np.array([n is not None for n in event_names], dtype=bool)
+        matched = (has_batch_version | bool(seen)) & np.array([n is not None for n in event_names], dtype=bool)
         if is_user.any():
             seen, name = True, names[int(is_user.sum()) - 1]
         state.update((bool(seen), name, max_ts))
         ev = rows[~is_user]
-        yield pd.DataFrame({"key": ev["key"].tolist(), "value": ev["value"].tolist(),
-                            "partition": ev["partition"].astype("int32").tolist(),
-                            "offset": ev["offset"].astype("int64").tolist(),
-                            "ts_us": ev["ts_us"].astype("int64").tolist(),
-                            "user": [n if m else None for n, m in zip(event_names, matched)],
-                            "matched": matched.tolist()})
+        yield pd.DataFrame({"key": pdf["key"].to_numpy(dtype=object)[ev], "value": val[ev],
+                            "partition": part[ev].astype("int32"), "offset": off[ev], "ts_us": ts[ev],
+                            "user": np.where(matched, event_names, None), "matched": matched})
 
     return run
 
