@@ -78,3 +78,5 @@ def test_hot_key_time_slices_change_nothing(spark, sf001, split_rows):
     """Splitting busy keys into time slices gives exactly the unsplit result."""
     assert_same(log_jobs.enrich_latest_job(spark, sf001, split_rows=split_rows), duck(log_jobs.ENRICH_LATEST_SQL, sf001))
     assert_same(log_jobs.enrich_first_job(spark, sf001, split_rows=split_rows), duck(log_jobs.ENRICH_FIRST_SQL, sf001))
+    assert_same(log_jobs.enrichment_miss_summary(spark, sf001, split_rows=split_rows),
+                duck(log_jobs.ENRICHMENT_MISS_SUMMARY_SQL, sf001))

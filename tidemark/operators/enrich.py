@@ -73,55 +73,72 @@ def as_of_lookup(events: DataFrame, versions: DataFrame,
     Returns the event columns plus ``match``: the version struct, or null when
     the key had no version yet. On equal times the version comes first, so a
     record written at the event's instant counts.
+    """
+    return as_of_lookup_sets(events, {"match": versions}, split_rows)
+
+
+def as_of_lookup_sets(events: DataFrame, version_sets: dict[str, DataFrame],
+                      split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """As ``as_of_lookup``, against several version tables at once: one output column per name.
 
-    Plan: one shuffle of events and versions together by (key, slice), one sort,
-    and a running ``last(ignorenulls)``. Repeated event rows sort next to each
-    other and are dropped in the same pass.
+    Plan: one shuffle of events and all versions together by (key, slice), one
+    sort, and a running ``last(ignorenulls)`` per version set. Repeated event
+    rows sort next to each other and are dropped in the same pass, so asking
+    for several tables costs one pass over the events, not one per table.
     """
-    ver_type = versions.schema["ver"].dataType
-    vord_type = versions.schema["vord"].dataType
+    names = list(version_sets)
+    first = version_sets[names[0]]
+    ver_type = first.schema["ver"].dataType
+    vord_type = first.schema["vord"].dataType
     hot = F.broadcast(_hot_key_slices(events, split_rows))
 
     ev = (events.join(hot, "key", "left")
           .select("key", _slice_of(F.col("timestamp")).alias("_slice"),
                   F.col("timestamp").alias("_t"), F.lit(2).alias("_side"),
-                  F.struct(F.col("offset"), F.col("partition")).alias("_o"),
+                  F.struct(F.col("offset"), F.col("partition")).cast(vord_type).alias("_o"),
+                  F.lit(None).cast("string").alias("_set"),
                   F.struct(*[F.col(c) for c in EVENT_COLS if c != "key"]).alias("_ev"),
                   F.lit(None).cast(ver_type).alias("_ver")))
     ev_type = ev.schema["_ev"].dataType
 
-    vv = (versions.join(hot, "key", "left")
+    tagged = None
+    for name in names:
+        part = version_sets[name].select("key", "eff", F.col("vord").cast(vord_type).alias("vord"),
+                                         F.col("ver").cast(ver_type).alias("ver"), F.lit(name).alias("_set"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    vv = (tagged.join(hot, "key", "left")
           .select("key", _slice_of(F.col("eff")).alias("_slice"), F.col("eff").alias("_t"),
-                  F.lit(1).alias("_side"), F.col("vord").alias("_o"), "ver", "_slices"))
+                  F.lit(1).alias("_side"), F.col("vord").alias("_o"), "_set", "ver", "_slices"))
 
-    # Carry-in: for every slice of a split key, the last version of earlier slices.
+    # Carry-in: for every slice of a split key, the last version of earlier slices, per version set.
     hot_last = (vv.where(F.col("_slices").isNotNull())
-                .groupBy("key", "_slice")
+                .groupBy("key", "_set", "_slice")
                 .agg(F.max_by("ver", F.struct("_t", "_o")).alias("_last")))
-    grid = hot.select("key", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
-    w_prev = Window.partitionBy("key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (grid.join(hot_last, ["key", "_slice"], "left")
-             .select("key", "_slice", F.last("_last", ignorenulls=True).over(w_prev).alias("_ver"))
+    grid = (hot.select("key", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+            .select("key", "_slice", F.explode(F.array(*[F.lit(n) for n in names])).alias("_set")))
+    w_prev = (Window.partitionBy("key", "_set").orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (grid.join(hot_last, ["key", "_set", "_slice"], "left")
+             .select("key", "_slice", "_set", F.last("_last", ignorenulls=True).over(w_prev).alias("_ver"))
              .where(F.col("_ver").isNotNull())
              .select("key", "_slice", F.lit(None).cast("timestamp").alias("_t"), F.lit(0).alias("_side"),
-                     F.lit(None).cast(vord_type).alias("_o"), F.lit(None).cast(ev_type).alias("_ev"),
+                     F.lit(None).cast(vord_type).alias("_o"), "_set", F.lit(None).cast(ev_type).alias("_ev"),
                      "_ver"))
 
-    vrows = vv.select("key", "_slice", "_t", "_side",
-                      F.col("_o").cast(vord_type).alias("_o"),
+    vrows = vv.select("key", "_slice", "_t", "_side", "_o", "_set",
                       F.lit(None).cast(ev_type).alias("_ev"), F.col("ver").alias("_ver"))
-    ev = ev.select("key", "_slice", "_t", "_side", F.col("_o").cast(vord_type).alias("_o"), "_ev", "_ver")
 
     both = ev.unionByName(vrows).unionByName(carry)
     order = Window.partitionBy("key", "_slice").orderBy(F.col("_t").asc_nulls_first(), "_side", "_o")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_side = F.lag("_side").over(order)
     prev_o = F.lag("_o").over(order)
-    out = (both.select("key", "_side", "_ev",
-                       F.last("_ver", ignorenulls=True).over(running).alias("match"),
+    found = [F.last(F.when(F.col("_set") == F.lit(n), F.col("_ver")), ignorenulls=True).over(running).alias(n)
+             for n in names]
+    out = (both.select("key", "_side", "_ev", *found,
                        ((prev_side == 2) & (prev_o == F.col("_o"))).alias("_copy"))
            .where((F.col("_side") == 2) & ~F.coalesce(F.col("_copy"), F.lit(False))))
-    return out.select("key", "_ev.*", "match")
+    return out.select("key", "_ev.*", *names)
 
 
 def enrich(event_log: DataFrame, versions: DataFrame, tombstones_delete: bool,
@@ -138,6 +155,14 @@ def enrich(event_log: DataFrame, versions: DataFrame, tombstones_delete: bool,
     return looked.select(*EVENT_COLS, F.col("match.name").alias("user"), matched.alias("matched"))
 
 
+def enrich_both(event_log: DataFrame, first: DataFrame, latest: DataFrame,
+                split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Events with ``matched_first`` and ``matched_latest`` from one shared pass over the events."""
+    looked = as_of_lookup_sets(enrichable_events(event_log), {"_first": first, "_latest": latest}, split_rows)
+    return looked.select(*EVENT_COLS, F.col("_first").isNotNull().alias("matched_first"),
+                         (F.col("_latest").isNotNull() & F.col("_latest.name").isNotNull()).alias("matched_latest"))
+
+
 def enriched_records(looked: DataFrame, joiner=format_message) -> DataFrame:
     """Matched events as output records keyed like the event.
 

@@ -140,19 +140,20 @@ def enrichment_miss_summary(spark: SparkSession, root: str,
     dropped = (events.where(F.col("_dropped"))
                .groupBy(utc_day(F.col("timestamp")).alias("day"))
                .agg(F.count(F.lit(1)).alias("dropped")))
+    users = _users(spark, root)
+    both = E.enrich_both(_events(spark, root), E.first_versions(T.first_by_key(users)),
+                         E.latest_versions(users), split_rows)
+    per_day = (both.groupBy(utc_day(F.col("timestamp")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("events"),
+                    F.count_if(F.col("matched_first")).alias("m_first"),
+                    F.count_if(F.col("matched_latest")).alias("m_latest")))
+    days = per_day.join(dropped, "day", "full")
     out = None
     for mode in ("first", "latest"):
-        per_day = (_looked_up(spark, root, mode, split_rows)
-                   .groupBy(utc_day(F.col("timestamp")).alias("day"))
-                   .agg(F.count(F.lit(1)).alias("events"),
-                        F.count_if(F.col("matched")).alias("matched")))
-        rows = (per_day.join(dropped, "day", "full")
-                .select(F.lit(mode).alias("mode"), "day",
-                        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-                        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-                        (F.coalesce("events", F.lit(0)) - F.coalesce("matched", F.lit(0)))
-                        .cast("bigint").alias("missed"),
-                        F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped")))
+        events, matched = F.coalesce("events", F.lit(0)), F.coalesce(f"m_{mode}", F.lit(0))
+        rows = days.select(F.lit(mode).alias("mode"), "day", events.cast("bigint").alias("events"),
+                           matched.cast("bigint").alias("matched"), (events - matched).cast("bigint").alias("missed"),
+                           F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"))
         out = rows if out is None else out.unionByName(rows)
     return out
 
