@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# JSON value types reported by schema discovery.
-JSON_TYPES = ("string", "integer", "number", "boolean", "object", "array", "null")
-
-
 def shard_stats(docs: DataFrame) -> DataFrame:
     """Documents and bytes per data file of each generation, to show skew between storage units.
 

@@ -19,9 +19,6 @@ from tidemark.operators import tables as T
 from tidemark.plans.tables import read
 from tidemark.sources import logs as L
 
-LOG_COLS = ["key", "value", "partition", "offset", "timestamp"]
-
-
 def _users(spark, root) -> DataFrame:
     return read(spark, root, "user_log")
 
