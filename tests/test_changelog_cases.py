@@ -96,3 +96,15 @@ def test_users_as_of(spark):
     users = _log(spark, "users", USERS)
     at = F.lit(dt.datetime(2024, 1, 1, 0, 0, 40, tzinfo=dt.timezone.utc))
     assert _as_map(T.users_as_of(users, at)) == {"a": "Anna"}
+
+
+def test_version_history_intervals(spark):
+    users = _log(spark, "users", USERS)
+    rows = sorted(((r["key"], r["value"], r["offset"], r["valid_to"] is None)
+                   for r in T.version_history(users, chunk=2).collect()), key=lambda t: (t[0], t[2]))
+    assert rows == [("a", "Ann", 0, False), ("a", "Anna", 1, False), ("a", None, 2, False), ("a", "Ada", 3, True),
+                    ("b", "Bo", 4, False), ("b", None, 5, True)]
+    hist = {r["offset"]: r for r in T.version_history(users, chunk=2).collect()}
+    assert hist[0]["valid_to"] == hist[1]["valid_from"]
+    current = {r["key"]: r["value"] for r in hist.values() if r["valid_to"] is None and r["value"] is not None}
+    assert current == _as_map(T.latest_by_key(users))

@@ -91,6 +91,32 @@ def with_effective_time(log: DataFrame, chunk: int = DEFAULT_OFFSET_CHUNK) -> Da
             .drop("_chunk", "_local", "_carry"))
 
 
+def version_history(log: DataFrame, chunk: int = DEFAULT_OFFSET_CHUNK) -> DataFrame:
+    """Every version of every key with the interval during which it was current.
+
+    Columns: key, value (null for a deletion), valid_from (the record's
+    effective time), valid_to (the next record's effective time; null while
+    current) and offset. A version is current at instant t when
+    valid_from <= t < valid_to. The next record is found within the (key,
+    offset chunk) and, at a chunk's end, from the first record of the key's
+    next chunk, so no task holds a whole key.
+    """
+    from tidemark.sources.logs import distinct_records
+
+    records = distinct_records(log.where(F.col("key").isNotNull()))
+    versions = with_effective_time(records.select("key", "value", "timestamp", "partition", "offset"), chunk)
+    versions = versions.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk)))
+    w_in = Window.partitionBy("key", "_chunk").orderBy("offset", "partition")
+    firsts = (versions.groupBy("key", "_chunk")
+              .agg(F.min_by("eff", F.struct("offset", "partition")).alias("_first_eff")))
+    w_next = Window.partitionBy("key").orderBy("_chunk")
+    following = firsts.select("key", "_chunk", F.lead("_first_eff").over(w_next).alias("_next_chunk_eff"))
+    return (versions.withColumn("_next", F.lead("eff").over(w_in))
+            .join(following, ["key", "_chunk"], "left")
+            .select("key", "value", F.col("eff").alias("valid_from"),
+                    F.coalesce("_next", "_next_chunk_eff").alias("valid_to"), "offset"))
+
+
 def users_as_of(log: DataFrame, at, chunk: int = DEFAULT_OFFSET_CHUNK) -> DataFrame:
     """Each key's value as it stood at instant ``at``: the table an event then would meet.
 

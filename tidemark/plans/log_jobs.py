@@ -49,6 +49,11 @@ def users_as_of(spark: SparkSession, root: str, at: str = "2024-02-15T00:00:00Z"
     return T.users_as_of(_users(spark, root), F.lit(at).cast("timestamp"))
 
 
+def user_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's names over time: every version with the interval it was current (deletions included)."""
+    return T.version_history(_users(spark, root))
+
+
 def custom_reduce(spark: SparkSession, root: str, reducer=None) -> DataFrame:
     """Fold each user's names in log order; by default joins them with ' > ' (a name history)."""
     reducer = reducer or (lambda acc, x: F.concat(acc, F.lit(" > "), x))
@@ -444,6 +449,13 @@ SELECT p."partition",
 FROM (SELECT DISTINCT "partition" FROM d) p
 """
 
+USER_NAME_HISTORY_SQL = f"""
+WITH {_USERS_EFF}
+SELECT key, value, eff AS valid_from,
+       lead(eff) OVER (PARTITION BY key ORDER BY "offset", "partition") AS valid_to, "offset"
+FROM users_eff
+"""
+
 USERS_AS_OF_SQL = f"""
 WITH {_USERS_EFF}
 SELECT key, value, "timestamp", "offset" FROM (
