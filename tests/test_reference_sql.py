@@ -24,6 +24,7 @@ PAIRS = [
     (parcel_jobs.latest_event_per_entity, parcel_jobs.LATEST_EVENT_PER_ENTITY_SQL),
     (parcel_jobs.latest_hit_in_status, parcel_jobs.LATEST_HIT_IN_STATUS_SQL),
     (parcel_jobs.parcel_status_board, parcel_jobs.PARCEL_STATUS_BOARD_SQL),
+    (parcel_jobs.parcel_delivery_times, parcel_jobs.PARCEL_DELIVERY_TIMES_SQL),
     (parcel_jobs.entities_in_status, parcel_jobs.ENTITIES_IN_STATUS_SQL),
     (parcel_jobs.nested_terms_by_key, parcel_jobs.NESTED_TERMS_BY_KEY_SQL),
     (parcel_jobs.filter_bucket, parcel_jobs.FILTER_BUCKET_SQL),

@@ -176,3 +176,19 @@ def dataset_stats(docs: DataFrame) -> DataFrame:
     return (docs.groupBy("_index")
             .agg(F.count(F.lit(1)).alias("docs"), F.count_distinct("id").alias("parcels"),
                  F.min("time").alias("min_time"), F.max("time").alias("max_time")))
+
+
+def delivery_times(docs: DataFrame, start: str = "READY", end: str = "DELIVERED") -> DataFrame:
+    """Per parcel: when it was first ``start``, first ``end``, and the hours in between.
+
+    Statuses are compared after trimming and upper-casing, because raw posts
+    carry the same status in several spellings. Parcels never delivered keep a
+    null end and null hours. One partial aggregation per parcel, so the
+    busiest parcel costs one row per task.
+    """
+    st = F.upper(F.trim(F.col("status")))
+    per = (docs.where(F.col("id").isNotNull()).groupBy("id")
+           .agg(F.min(F.when(st == F.lit(start), F.col("time"))).alias("ready_at"),
+                F.min(F.when(st == F.lit(end), F.col("time"))).alias("delivered_at")))
+    hours = (F.unix_micros("delivered_at") - F.unix_micros("ready_at")) / F.lit(3_600_000_000.0)
+    return per.withColumn("hours", hours.cast("double"))

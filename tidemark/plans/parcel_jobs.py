@@ -75,6 +75,11 @@ def parcel_status_board(spark: SparkSession, root: str) -> DataFrame:
     return B.parcel_status_board(_docs(spark, root))
 
 
+def parcel_delivery_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per parcel: first ready time, first delivered time and the hours between them."""
+    return B.delivery_times(_docs(spark, root))
+
+
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Status events indexed more than once under different document ids."""
     return B.duplicate_documents(_docs(spark, root))
@@ -219,3 +224,11 @@ LATEST_PER_PARCEL_SQL = f"""
 WITH {_LATEST}
 SELECT id, doc_count, _id, _index, "time", status FROM latest
 """
+
+PARCEL_DELIVERY_TIMES_SQL = """
+SELECT id, min("time") FILTER (WHERE upper(trim(status)) = 'READY') AS ready_at,
+       min("time") FILTER (WHERE upper(trim(status)) = 'DELIVERED') AS delivered_at,
+       (epoch_us(min("time") FILTER (WHERE upper(trim(status)) = 'DELIVERED'))
+        - epoch_us(min("time") FILTER (WHERE upper(trim(status)) = 'READY'))) / 3600000000.0 AS hours
+FROM parcel_docs WHERE id IS NOT NULL GROUP BY id
+"""
