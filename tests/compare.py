@@ -38,11 +38,14 @@ def _scalar(v):
     return v
 
 
-def _norm(pdf: pd.DataFrame) -> pd.DataFrame:
+def _norm(pdf: pd.DataFrame, local_zone: str | None = None) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(pdf)))
     for c in pdf.columns:
         s = pdf[c].reset_index(drop=True)
         if pd.api.types.is_datetime64_any_dtype(s):
+            if getattr(s.dt, "tz", None) is None and local_zone:
+                # Spark hands back wall-clock times in the session time zone.
+                s = s.dt.tz_localize(local_zone, ambiguous="NaT", nonexistent="NaT")
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
@@ -52,15 +55,17 @@ def _norm(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def rows(pdf: pd.DataFrame) -> list[tuple]:
-    n = _norm(pdf)
+def rows(pdf: pd.DataFrame, local_zone: str | None = None) -> list[tuple]:
+    n = _norm(pdf, local_zone)
     return sorted((tuple(r) for r in n.itertuples(index=False, name=None)), key=repr)
 
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows(got), rows(expected)
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    g = rows(got, zone)
+    e = rows(expected.toPandas(), zone) if hasattr(expected, "toPandas") else rows(expected)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
         assert a == b, (a, b)
