@@ -118,3 +118,14 @@ def test_custom_joiner_drops_nulls(spark, sf001):
     only_seven = E.enriched_records(looked, lambda u, v: F.when(F.col("key") == "7", F.concat(u, F.lit(":"), v)))
     rows = only_seven.collect()
     assert rows and all(r["key"] == "7" and ":" in r["value"] for r in rows)
+
+
+def test_changed_rows_window(spark):
+    import datetime as dt
+    from tidemark.sources.capture import changed_rows
+
+    t = lambda s: dt.datetime(2024, 1, 1, 0, 0, s, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, t(10)), (2, t(20)), (3, None), (4, t(40))], "id long, updated_at timestamp")
+    lo, hi = F.lit(t(10)), F.lit(t(40))
+    assert sorted(r["id"] for r in changed_rows(rows, "updated_at", lo, hi).collect()) == [2]
+    assert sorted(r["id"] for r in changed_rows(rows, "updated_at", None, hi).collect()) == [1, 2]

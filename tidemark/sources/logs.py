@@ -38,6 +38,16 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str,
                       "topic", "partition", "offset", "timestamp")
 
 
+def write_kafka_log(rows: DataFrame, servers: str, topic: str) -> None:
+    """Publish keyed rows to a Kafka topic (key and value as strings).
+
+    Needs the spark-sql-kafka package; Spark's Kafka sink is at-least-once,
+    while ``atomic_publish`` gives all-or-nothing batches on files.
+    """
+    (rows.select(F.col("key").cast("string"), F.col("value").cast("string"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record: drops repeated ``(topic, partition, offset)`` rows.
 
