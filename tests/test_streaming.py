@@ -82,3 +82,39 @@ def test_stream_index_equals_batch_across_restarts(spark, sf001, scratch):
         run_stream_index_parcels(spark, feed, *(os.path.join(scratch, d) for d in ("docs", "rej", "state", "ckpt")))
     assert_same(read_index(spark, os.path.join(scratch, "docs")),
                 capture_jobs.index_parcels_job(spark, sf001).toPandas())
+
+
+def test_batch_writers_are_idempotent_on_replay(spark, sf001, scratch):
+    """A batch written twice (a crash after the write, before the commit) leaves one copy."""
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import capture_jobs
+    from tidemark.streaming import tables as ST
+    from tidemark.streaming.documents import capture_documents_writer
+    from tidemark.streaming.enrich import enrichment_writer
+
+    events = (spark.read.parquet(f"{sf001}/event_log.parquet").where("key IS NOT NULL AND value IS NOT NULL")
+              .dropDuplicates(["partition", "offset"]))
+    batch = events.select("key", "value", "partition", "offset", "timestamp",
+                          F.lit("someone").alias("user"), (F.col("offset") % 2 == 0).alias("matched"))
+    write = enrichment_writer(f"{scratch}/out", f"{scratch}/miss")
+    write(batch, 0)
+    write(batch, 0)
+    written = spark.read.parquet(f"{scratch}/out")
+    assert written.count() == batch.where("matched").count()
+
+    users = spark.read.parquet(f"{sf001}/user_log.parquet")
+    upsert = ST.upsert_writer(f"{scratch}/table")
+    changes = ST.users_table_changes(users, "latest")
+    upsert(changes, 3)
+    upsert(changes, 3)
+    assert_same(stream_jobs.read_stream_table(spark, f"{scratch}/table"), log_jobs.latest_by_key(spark, sf001))
+
+    schemas = spark.read.parquet(f"{sf001}/payload_schemas.parquet")
+    capture = spark.read.parquet(f"{sf001}/capture_log.parquet")
+    sink = capture_documents_writer(spark, schemas, f"{scratch}/docs", f"{scratch}/quarantine")
+    sink(capture, 0)
+    sink(capture, 0)
+    sink(capture, 1)
+    docs = spark.read.parquet(f"{scratch}/docs").drop("batch")
+    assert_same(docs, capture_jobs.capture_to_documents_job(spark, sf001))
