@@ -38,6 +38,26 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str,
                       "topic", "partition", "offset", "timestamp")
 
 
+def stream_log(spark: SparkSession, path: str, schema, files_per_trigger: int = 64) -> DataFrame:
+    """A log folder read as a stream: new files are picked up in arrival order, a bounded number per batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
+
+def stream_kafka_log(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                     max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic read as a stream with string keys and values (needs the spark-sql-kafka package).
+
+    The streaming checkpoint holds the consumed offsets, which replaces a
+    consumer group's committed positions.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                                "topic", "partition", "offset", "timestamp")
+
+
 def write_kafka_log(rows: DataFrame, servers: str, topic: str) -> None:
     """Publish keyed rows to a Kafka topic (key and value as strings).
 
