@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of a post-shuffle partition when adaptive execution coalesces them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Keyed streaming state (one value per user or parcel) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
