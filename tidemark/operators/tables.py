@@ -82,7 +82,8 @@ def with_effective_time(log: DataFrame, chunk: int = DEFAULT_OFFSET_CHUNK) -> Da
     w_in = (Window.partitionBy("key", "_chunk").orderBy("offset", "partition")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = keyed.withColumn("_local", F.max("timestamp").over(w_in))
-    per_chunk = keyed.groupBy("key", "_chunk").agg(F.max("timestamp").alias("_cmax"))
+    # Taken from the windowed rows, which are already partitioned by (key, chunk): no new shuffle.
+    per_chunk = local.groupBy("key", "_chunk").agg(F.max("_local").alias("_cmax"))
     w_prev = (Window.partitionBy("key").orderBy("_chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_chunk.select("key", "_chunk", F.max("_cmax").over(w_prev).alias("_carry"))
