@@ -76,6 +76,12 @@ def test_compaction_and_partitioning_written(spark, sf001, scratch):
     assert per_key.where("n > 1").count() == 0
     assert parts.count() == spark.read.parquet(f"{sf001}/event_log.parquet").dropDuplicates(["partition", "offset"]).count()
     assert "_SUCCESS" in os.listdir(f"{scratch}/parts")
+    # Offsets are unique within each new partition and keep every key's original order.
+    assert parts.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    pdf = parts.where("key IS NOT NULL").toPandas()
+    for _, g in pdf.groupby("key"):
+        by_new = g.sort_values("offset")["source_offset"].tolist()
+        assert by_new == sorted(by_new)
 
 
 def test_snapshot_consumer_commits_positions(spark, sf001, scratch):

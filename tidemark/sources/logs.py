@@ -147,21 +147,26 @@ def key_partition(key: Column, n: int) -> Column:
 def partition_by_key(log: DataFrame, n: int) -> DataFrame:
     """Re-partition a log so every non-null key lives in exactly one of ``n`` partitions.
 
-    Null-key records are spread by their old position. The new ``offset`` keeps
-    the old order within a key: records are ordered by (timestamp, old partition,
-    old offset), which is the log order across partitions.
+    Null-key records are spread by their old position. Each record gets a new
+    offset, ``old offset * S + old partition`` with S the number of source
+    partitions: unique within a new partition, increasing with the old offset
+    for every key (a key came from one source partition), and computed per
+    record without numbering a whole partition in one task. The old position
+    stays in ``source_partition`` and ``source_offset``.
     """
+    sources = log.select((F.max("partition") + 1).cast("long")).scalar()
     spread = F.pmod(F.xxhash64(F.col("partition"), F.col("offset")), F.lit(n)).cast("int")
     new_part = F.when(F.col("key").isNotNull(), key_partition(F.col("key"), n)).otherwise(spread)
     return (log.withColumn("source_partition", F.col("partition"))
             .withColumn("source_offset", F.col("offset"))
-            .withColumn("partition", new_part))
+            .withColumn("partition", new_part)
+            .withColumn("offset", F.col("source_offset") * sources + F.col("source_partition")))
 
 
 def write_partitioned(log: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a log with one folder per partition number, each sorted by its order."""
+    """Write a log with one folder per partition number, each sorted by its new offsets."""
     (log.repartition("partition")
-     .sortWithinPartitions("partition", "timestamp", "source_partition", "source_offset")
+     .sortWithinPartitions("partition", "offset")
      .write.mode(mode).partitionBy("partition").parquet(path))
 
 
