@@ -79,6 +79,8 @@ def state_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def _looked_up(spark, root, mode: str, split_rows: int) -> DataFrame:
     users = _users(spark, root)
+    # The table the events meet stays readable by name (users_first or users_latest).
+    (T.first_by_key(users) if mode == "first" else T.latest_by_key(users)).createOrReplaceTempView(f"users_{mode}")
     if mode == "first":
         versions = E.first_versions(T.first_by_key(users))
         return E.enrich(_events(spark, root), versions, tombstones_delete=False, split_rows=split_rows)
@@ -110,13 +112,10 @@ def run_enrich_job(spark: SparkSession, root: str, out_root: str, mode: str = "f
                    split_rows: int = E.DEFAULT_SPLIT_ROWS) -> str:
     """Run an enrichment job end to end and return the committed batch id.
 
-    Registers the user table as the temp view ``users_<mode>``, publishes
+    The user table is readable as the temp view ``users_<mode>``; publishes
     matched records atomically to ``<out_root>/output`` and misses to
     ``<out_root>/misses`` under the same batch id.
     """
-    users = _users(spark, root)
-    table = T.first_by_key(users) if mode == "first" else T.latest_by_key(users)
-    table.createOrReplaceTempView(f"users_{mode}")
     looked = _looked_up(spark, root, mode, split_rows)
     batch = L.atomic_publish(E.missed_records(looked), f"{out_root}/misses")
     L.atomic_publish(E.enriched_records(looked), f"{out_root}/output", batch)
