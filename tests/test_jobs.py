@@ -135,3 +135,15 @@ def test_changed_rows_window(spark):
     lo, hi = F.lit(t(10)), F.lit(t(40))
     assert sorted(r["id"] for r in changed_rows(rows, "updated_at", lo, hi).collect()) == [2]
     assert sorted(r["id"] for r in changed_rows(rows, "updated_at", None, hi).collect()) == [1, 2]
+
+
+def test_index_job_writes_generations(spark, sf001, scratch):
+    capture_jobs.run_index_parcels_job(spark, sf001, f"{scratch}/parcels", f"{scratch}/rejected")
+    folders = sorted(p for p in os.listdir(f"{scratch}/parcels") if p.startswith("_index="))
+    replay = capture_jobs.index_parcels_job(spark, sf001).select("_index").distinct().collect()
+    assert {f"_index={r['_index']}" for r in replay} <= set(folders)
+    numbers = [int(f.rsplit("-", 1)[1]) for f in folders]
+    assert numbers == list(range(1, len(numbers) + 1))
+    stored = spark.read.parquet(f"{scratch}/parcels")
+    assert stored.count() == stored.select("_id").distinct().count() == len(
+        capture_jobs.index_parcels_job(spark, sf001).collect())
