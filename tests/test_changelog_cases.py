@@ -108,3 +108,15 @@ def test_version_history_intervals(spark):
     assert hist[0]["valid_to"] == hist[1]["valid_from"]
     current = {r["key"]: r["value"] for r in hist.values() if r["valid_to"] is None and r["value"] is not None}
     assert current == _as_map(T.latest_by_key(users))
+
+
+def test_snapshot_of_three_keys(spark):
+    users = _log(spark, "Users", [(0, 1, "0", "x"), (1, 2, "1", "y"), (2, 3, "2", "z")])
+    assert len(T.key_value_snapshot(users).collect()) == 3
+
+
+def test_atomic_publish_of_five_users(spark, scratch):
+    rows = spark.createDataFrame([(str(i), f"name{i}", "users") for i in range(5)], "key string, value string, topic string")
+    L.atomic_publish(rows, scratch)
+    seen = L.read_published(spark, scratch, "key string, value string, topic string")
+    assert sorted(r["key"] for r in seen.collect()) == ["0", "1", "2", "3", "4"]
