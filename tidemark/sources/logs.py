@@ -92,13 +92,16 @@ def committed_records(log: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def transaction_state(log: DataFrame, markers: DataFrame) -> DataFrame:
-    """Adds ``state``: COMMIT or ABORT from the marker, OPEN without one, NONE outside a transaction."""
+    """Adds ``state``: COMMIT or ABORT from the marker, OPEN without one, NONE outside a transaction.
+
+    Records outside a transaction never meet the markers: a join on their null
+    ``txn_id`` would send all of them to a single task.
+    """
     m = markers.select("txn_id", F.col("outcome").alias("_outcome"))
-    return (log.join(m, "txn_id", "left")
-            .withColumn("state", F.when(F.col("txn_id").isNull(), F.lit("NONE"))
-                        .when(F.col("_outcome").isNull(), F.lit("OPEN"))
-                        .otherwise(F.col("_outcome")))
-            .drop("_outcome"))
+    in_txn = (log.where(F.col("txn_id").isNotNull()).join(m, "txn_id", "left")
+              .withColumn("state", F.coalesce(F.col("_outcome"), F.lit("OPEN"))).drop("_outcome"))
+    outside = log.where(F.col("txn_id").isNull()).withColumn("state", F.lit("NONE"))
+    return outside.unionByName(in_txn.select(*outside.columns))
 
 
 def records_after_positions(log: DataFrame, positions: DataFrame, topic: str,
