@@ -161,9 +161,11 @@ def enrichment_miss_summary(spark: SparkSession, root: str,
 
 def user_activity_with_name(spark: SparkSession, root: str) -> DataFrame:
     """Events per user key with the user's current name (null when deleted or unknown)."""
-    events = L.distinct_records(_events(spark, root).select("key", "value", "topic", "partition", "offset"))
-    counts = (events.where(F.col("key").isNotNull()).groupBy("key")
-              .agg(F.count_if(F.col("value").isNotNull()).cast("bigint").alias("events")))
+    # Only whether a value exists matters, so the payload never enters the shuffle.
+    events = L.distinct_records(_events(spark, root).where(F.col("key").isNotNull())
+                                .select("key", F.col("value").isNotNull().alias("_has_value"),
+                                        "topic", "partition", "offset"))
+    counts = events.groupBy("key").agg(F.count_if(F.col("_has_value")).cast("bigint").alias("events"))
     names = T.latest_by_key(_users(spark, root)).select("key", F.col("value").alias("current_name"))
     return counts.join(names, "key", "left").select("key", "events", "current_name")
 
