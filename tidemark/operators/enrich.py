@@ -46,6 +46,11 @@ def enrichable_events(event_log: DataFrame) -> DataFrame:
             .select(*EVENT_COLS))
 
 
+def _keyed(event_log: DataFrame) -> DataFrame:
+    # Slice sizing reads only keys and times: the payload column is never scanned for it.
+    return event_log.where(F.col("key").isNotNull()).select("key", "timestamp")
+
+
 def _hot_key_slices(events: DataFrame, split_rows: int) -> DataFrame:
     n = F.count(F.lit(1))
     return (events.groupBy("key")
@@ -78,19 +83,23 @@ def as_of_lookup(events: DataFrame, versions: DataFrame,
 
 
 def as_of_lookup_sets(events: DataFrame, version_sets: dict[str, DataFrame],
-                      split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+                      split_rows: int = DEFAULT_SPLIT_ROWS, stats_events: DataFrame | None = None) -> DataFrame:
     """As ``as_of_lookup``, against several version tables at once: one output column per name.
 
     Plan: one shuffle of events and all versions together by (key, slice), one
     sort, and a running ``last(ignorenulls)`` per version set. Repeated event
     rows sort next to each other and are dropped in the same pass, so asking
     for several tables costs one pass over the events, not one per table.
+
+    ``stats_events`` (key and timestamp are enough) sizes the time slices; any
+    superset of the events will do, since every slicing gives the same answer.
     """
     names = list(version_sets)
     first = version_sets[names[0]]
     ver_type = first.schema["ver"].dataType
     vord_type = first.schema["vord"].dataType
-    hot = F.broadcast(_hot_key_slices(events, split_rows))
+    sized_by = (stats_events if stats_events is not None else events).select("key", "timestamp")
+    hot = F.broadcast(_hot_key_slices(sized_by, split_rows))
 
     ev = (events.join(hot, "key", "left")
           .select("key", _slice_of(F.col("timestamp")).alias("_slice"),
@@ -148,7 +157,8 @@ def enrich(event_log: DataFrame, versions: DataFrame, tombstones_delete: bool,
     A match needs a version; with ``tombstones_delete`` the version must also
     hold a non-null name (a tombstone deletes the key).
     """
-    looked = as_of_lookup(enrichable_events(event_log), versions, split_rows)
+    looked = as_of_lookup_sets(enrichable_events(event_log), {"match": versions}, split_rows,
+                               _keyed(event_log))
     matched = F.col("match").isNotNull()
     if tombstones_delete:
         matched = matched & F.col("match.name").isNotNull()
@@ -158,7 +168,8 @@ def enrich(event_log: DataFrame, versions: DataFrame, tombstones_delete: bool,
 def enrich_both(event_log: DataFrame, first: DataFrame, latest: DataFrame,
                 split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Events with ``matched_first`` and ``matched_latest`` from one shared pass over the events."""
-    looked = as_of_lookup_sets(enrichable_events(event_log), {"_first": first, "_latest": latest}, split_rows)
+    looked = as_of_lookup_sets(enrichable_events(event_log), {"_first": first, "_latest": latest}, split_rows,
+                               _keyed(event_log))
     return looked.select(*EVENT_COLS, F.col("_first").isNotNull().alias("matched_first"),
                          (F.col("_latest").isNotNull() & F.col("_latest.name").isNotNull()).alias("matched_latest"))
 
