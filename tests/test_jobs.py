@@ -147,3 +147,10 @@ def test_index_job_writes_generations(spark, sf001, scratch):
     stored = spark.read.parquet(f"{scratch}/parcels")
     assert stored.count() == stored.select("_id").distinct().count() == len(
         capture_jobs.index_parcels_job(spark, sf001).collect())
+
+
+def test_publish_appends(spark, scratch):
+    rows = spark.createDataFrame([("k", "v", "events", 0, 1)], "key string, value string, topic string, partition int, offset long")
+    L.publish(rows, scratch)
+    L.publish(rows.withColumn("offset", F.lit(2).cast("long")), scratch)
+    assert sorted(r["offset"] for r in spark.read.parquet(scratch).collect()) == [1, 2]
