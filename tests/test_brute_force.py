@@ -54,7 +54,7 @@ def test_schema_discover(spark, data_dir, folder):
     assert got == dict(expected)
 
 
-def _replay(posts: pd.DataFrame, accepted: set) -> dict:
+def _replay(posts: pd.DataFrame, accepted: set, audit: dict | None = None) -> dict:
     gen, counts, placed = 1, Counter(), {}
     for r in posts.sort_values("post_seq").itertuples():
         current = f"parcels-{gen:06d}"
@@ -63,7 +63,10 @@ def _replay(posts: pd.DataFrame, accepted: set) -> dict:
                 limit = json.loads(r.body)["conditions"]["max_docs"]
             except (ValueError, KeyError, TypeError):
                 limit = None
-            if limit is not None and counts[current] >= limit:
+            rolled = limit is not None and counts[current] >= limit
+            if audit is not None:
+                audit[r.post_seq] = (current, counts[current], limit, rolled)
+            if rolled:
                 gen += 1
         elif r.post_seq in accepted:
             target = current if r.target == "parcels_write" else r.target
@@ -177,3 +180,15 @@ def test_source_includes_selects_matching_paths(spark, sf001):
     assert df.columns == ["_id", "User", "GeoLocation", "text"]
     df = parcel_jobs.source_includes(spark, sf001, "parcels", "st*")
     assert df.columns == ["_id", "status"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rollover_history_matches_sequential_replay(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    posts = pd.read_parquet(f"{root}/parcel_posts.parquet")
+    accepted = set(capture_jobs.index_parcels_job(spark, root).toPandas()["post_seq"])
+    expected: dict = {}
+    _replay(posts, accepted, expected)
+    got = {r["post_seq"]: (r["generation"], r["docs"], r["max_docs"], r["rolled"])
+           for r in capture_jobs.rollover_history(spark, root).collect()}
+    assert got == expected
