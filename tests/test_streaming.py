@@ -52,6 +52,18 @@ def test_stream_enrich_equals_batch_across_restarts(spark, sf001, scratch, mode)
     assert_same(stream_jobs.read_enrich_output(spark, misses), unmatched.toPandas())
 
 
+def test_stream_enrich_many_batches_in_one_run(spark, sf001, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for step in range(3):
+        _slice_tables(sf001, feed, ["user_log", "event_log"], step)
+    out, misses, ckpt = (os.path.join(scratch, d) for d in ("out", "misses", "ckpt"))
+    stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, "latest", files_per_trigger=1)
+    batches = {r["batch"] for r in spark.read.parquet(out).select("batch").distinct().collect()}
+    assert len(batches) == 3
+    assert_same(stream_jobs.read_enrich_output(spark, out), log_jobs.enrich_latest_job(spark, sf001))
+
+
 def test_stream_table_equals_batch_across_restarts(spark, sf001, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
