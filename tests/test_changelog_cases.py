@@ -19,6 +19,7 @@ def _log(spark, topic, rows):
     return spark.createDataFrame(data, SCHEMA)
 
 
+# Users and events made up for the test: (offset, seconds, key, value).
 USERS = [(0, 10, "a", "Ann"), (1, 30, "a", "Anna"), (2, 50, "a", None), (3, 70, "a", "Ada"),
          (4, 80, "b", "Bo"), (5, 90, "b", None), (6, 95, None, "Ghost"), (6, 95, None, "Ghost")]
 EVENTS = [(0, 5, "a", "e0"), (1, 10, "a", "e1"), (2, 40, "a", "e2"), (3, 60, "a", "e3"), (4, 75, "a", "e4"),

@@ -9,6 +9,7 @@ from tidemark.operators import search as S
 
 SCHEMA = ("_id string, User struct<Name: string, Location: string>, "
           "GeoLocation struct<Latitude: double, Longitude: double>, text string")
+# Tweets made up for the test.
 ROWS = [("1", ("iBrock", "United States"), (40.0, -75.0), "a"),
         ("2", ("IBROCK fan", "united states"), None, "b"),
         ("3", ("Alice", "United Kingdom"), (51.5, 0.0), "c"),
