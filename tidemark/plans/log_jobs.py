@@ -149,14 +149,16 @@ def enrichment_miss_summary(spark: SparkSession, root: str,
                     F.count_if(F.col("matched_first")).alias("m_first"),
                     F.count_if(F.col("matched_latest")).alias("m_latest")))
     days = per_day.join(dropped, "day", "full")
-    out = None
-    for mode in ("first", "latest"):
-        events, matched = F.coalesce("events", F.lit(0)), F.coalesce(f"m_{mode}", F.lit(0))
-        rows = days.select(F.lit(mode).alias("mode"), "day", events.cast("bigint").alias("events"),
-                           matched.cast("bigint").alias("matched"), (events - matched).cast("bigint").alias("missed"),
-                           F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    # Both modes come out of the same rows: one row per mode and day, no second plan.
+    modes = F.explode(F.array(*[F.struct(F.lit(m).alias("mode"), F.coalesce(f"m_{m}", F.lit(0)).alias("matched"))
+                                for m in ("first", "latest")]))
+    events = F.coalesce("events", F.lit(0))
+    return (days.select("day", events.alias("events"), F.coalesce("dropped", F.lit(0)).alias("dropped"),
+                        modes.alias("_m"))
+            .select(F.col("_m.mode").alias("mode"), "day", F.col("events").cast("bigint").alias("events"),
+                    F.col("_m.matched").cast("bigint").alias("matched"),
+                    (F.col("events") - F.col("_m.matched")).cast("bigint").alias("missed"),
+                    F.col("dropped").cast("bigint").alias("dropped")))
 
 
 def user_activity_with_name(spark: SparkSession, root: str) -> DataFrame:
