@@ -7,6 +7,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import capture_jobs, log_jobs, parcel_jobs
 
@@ -158,8 +159,10 @@ def test_custom_reduce_matches_python_fold(spark, data_dir, folder):
     users = pd.read_parquet(f"{root}/user_log.parquet")
     users = users[users["key"].notna() & users["value"].notna()].drop_duplicates(["partition", "offset"])
     expected = {k: " > ".join(g.sort_values(["offset", "partition"])["value"]) for k, g in users.groupby("key")}
-    got = {r["key"]: r["value"] for r in log_jobs.custom_reduce(spark, root).collect()}
-    assert got == expected
+    history = log_jobs.custom_reduce(spark, root, lambda acc, x: F.concat(acc, F.lit(" > "), x))
+    assert {r["key"]: r["value"] for r in history.collect()} == expected
+    keep_first = {r["key"]: r["value"] for r in log_jobs.custom_reduce(spark, root).collect()}
+    assert keep_first == {r["key"]: r["value"] for r in log_jobs.first_by_key(spark, root).collect()}
 
 
 def test_shard_stats_adds_up(spark, sf001):

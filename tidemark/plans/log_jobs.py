@@ -55,9 +55,12 @@ def user_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def custom_reduce(spark: SparkSession, root: str, reducer=None) -> DataFrame:
-    """Fold each user's names in log order; by default joins them with ' > ' (a name history)."""
-    reducer = reducer or (lambda acc, x: F.concat(acc, F.lit(" > "), x))
-    return T.custom_reduce(_users(spark, root), reducer)
+    """Fold each user's names in log order with a reducer; by default the old value wins (keep-first).
+
+    Pass any associative ``reducer(acc, next)`` Column function, for example
+    ``lambda acc, x: F.concat(acc, F.lit(" > "), x)`` for a name history.
+    """
+    return T.custom_reduce(_users(spark, root), reducer or (lambda acc, x: acc))
 
 
 def state_stats(spark: SparkSession, root: str) -> DataFrame:
