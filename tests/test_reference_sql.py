@@ -25,6 +25,8 @@ PAIRS = [
     (parcel_jobs.latest_hit_in_status, parcel_jobs.LATEST_HIT_IN_STATUS_SQL),
     (parcel_jobs.parcel_status_board, parcel_jobs.PARCEL_STATUS_BOARD_SQL),
     (parcel_jobs.parcel_delivery_times, parcel_jobs.PARCEL_DELIVERY_TIMES_SQL),
+    (parcel_jobs.stale_parcels, parcel_jobs.STALE_PARCELS_SQL),
+    (parcel_jobs.parcel_status_transitions, parcel_jobs.PARCEL_STATUS_TRANSITIONS_SQL),
     (parcel_jobs.entities_in_status, parcel_jobs.ENTITIES_IN_STATUS_SQL),
     (parcel_jobs.nested_terms_by_key, parcel_jobs.NESTED_TERMS_BY_KEY_SQL),
     (parcel_jobs.filter_bucket, parcel_jobs.FILTER_BUCKET_SQL),
@@ -82,3 +84,10 @@ def test_hot_key_time_slices_change_nothing(spark, sf001, split_rows):
     assert_same(log_jobs.enrich_first_job(spark, sf001, split_rows=split_rows), duck(log_jobs.ENRICH_FIRST_SQL, sf001))
     assert_same(log_jobs.enrichment_miss_summary(spark, sf001, split_rows=split_rows),
                 duck(log_jobs.ENRICHMENT_MISS_SUMMARY_SQL, sf001))
+
+
+def test_transitions_do_not_depend_on_bucket_size(spark, sf001):
+    from tidemark.operators.buckets import status_transitions
+
+    docs = spark.read.parquet(f"{sf001}/parcel_docs.parquet")
+    assert_same(status_transitions(docs, bucket_hours=1), duck(parcel_jobs.PARCEL_STATUS_TRANSITIONS_SQL, sf001))

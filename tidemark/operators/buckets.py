@@ -192,3 +192,50 @@ def delivery_times(docs: DataFrame, start: str = "READY", end: str = "DELIVERED"
                 F.min(F.when(st == F.lit(end), F.col("time"))).alias("delivered_at")))
     hours = (F.unix_micros("delivered_at") - F.unix_micros("ready_at")) / F.lit(3_600_000_000.0)
     return per.withColumn("hours", hours.cast("double"))
+
+
+def normalized_status() -> Column:
+    """Status compared across spellings: trimmed and upper-cased."""
+    return F.upper(F.trim(F.col("status")))
+
+
+def stale_parcels(docs: DataFrame, max_age_hours: float = 48.0, as_of: Column | None = None) -> DataFrame:
+    """Parcels not delivered whose latest event is more than ``max_age_hours`` before ``as_of``.
+
+    ``as_of`` defaults to the newest event time in the dataset. The latest event
+    is the greatest time (null times last, ties to the smallest _id); parcels
+    whose latest event has no time are left out. Columns: id, status, time,
+    hours_since.
+    """
+    now = as_of if as_of is not None else docs.select(F.max("time")).scalar()
+    latest = latest_event_per_entity(docs, None)
+    hours = (F.unix_micros(now) - F.unix_micros("time")) / F.lit(3_600_000_000.0)
+    return (latest.where(F.col("time").isNotNull()
+                         & F.coalesce(normalized_status() != F.lit("DELIVERED"), F.lit(True)))
+            .select("id", "status", "time", hours.cast("double").alias("hours_since"))
+            .where(F.col("hours_since") > F.lit(max_age_hours)))
+
+
+def status_transitions(docs: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Counts of (status, next status) pairs along each parcel's events in time order (ties by _id).
+
+    Events without a time or status are skipped; statuses are trimmed and
+    upper-cased. Each parcel's events are ordered within (parcel, time bucket)
+    windows; the first event of a bucket takes its predecessor from the last
+    event of the parcel's previous non-empty bucket, so a busy parcel is spread
+    over many tasks. Columns: from_status, to_status, transitions.
+    """
+    width = F.lit(bucket_hours * 3_600_000_000)
+    ev = (docs.where(F.col("id").isNotNull() & F.col("time").isNotNull() & F.col("status").isNotNull())
+          .select("id", "_id", "time", normalized_status().alias("st"),
+                  F.floor(F.unix_micros("time") / width).alias("_b")))
+    order = F.struct(F.col("time"), F.col("_id"))
+    w_in = Window.partitionBy("id", "_b").orderBy("time", "_id")
+    last_per_bucket = ev.groupBy("id", "_b").agg(F.max_by("st", order).alias("_last"))
+    carry = last_per_bucket.select("id", "_b", F.lag("_last").over(Window.partitionBy("id").orderBy("_b"))
+                                   .alias("_carry"))
+    pairs = (ev.withColumn("_prev", F.lag("st").over(w_in))
+             .join(carry, ["id", "_b"], "left")
+             .select(F.coalesce("_prev", "_carry").alias("from_status"), F.col("st").alias("to_status"))
+             .where(F.col("from_status").isNotNull()))
+    return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))

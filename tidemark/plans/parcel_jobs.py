@@ -80,6 +80,16 @@ def parcel_delivery_times(spark: SparkSession, root: str) -> DataFrame:
     return B.delivery_times(_docs(spark, root))
 
 
+def stale_parcels(spark: SparkSession, root: str, max_age_hours: float = 48.0) -> DataFrame:
+    """Undelivered parcels whose latest event is older than ``max_age_hours`` (measured from the newest event)."""
+    return B.stale_parcels(_docs(spark, root), max_age_hours)
+
+
+def parcel_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each status follows another along the parcels' histories."""
+    return B.status_transitions(_docs(spark, root))
+
+
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Status events indexed more than once under different document ids."""
     return B.duplicate_documents(_docs(spark, root))
@@ -232,3 +242,20 @@ SELECT id, min("time") FILTER (WHERE upper(trim(status)) = 'READY') AS ready_at,
         - epoch_us(min("time") FILTER (WHERE upper(trim(status)) = 'READY'))) / 3600000000.0 AS hours
 FROM parcel_docs WHERE id IS NOT NULL GROUP BY id
 """
+
+STALE_PARCELS_SQL = f"""
+WITH {_LATEST}
+SELECT id, status, "time",
+       (epoch_us((SELECT max("time") FROM parcel_docs)) - epoch_us("time")) / 3600000000.0 AS hours_since
+FROM latest
+WHERE "time" IS NOT NULL AND (upper(trim(status)) <> 'DELIVERED' OR status IS NULL)
+  AND (epoch_us((SELECT max("time") FROM parcel_docs)) - epoch_us("time")) / 3600000000.0 > 48.0
+"""
+
+PARCEL_STATUS_TRANSITIONS_SQL = """
+WITH ev AS (SELECT id, _id, "time", upper(trim(status)) AS st FROM parcel_docs
+            WHERE id IS NOT NULL AND "time" IS NOT NULL AND status IS NOT NULL),
+p AS (SELECT lag(st) OVER (PARTITION BY id ORDER BY "time", _id) AS from_status, st AS to_status FROM ev)
+SELECT from_status, to_status, count(*) AS transitions FROM p WHERE from_status IS NOT NULL
+GROUP BY from_status, to_status
+"""
