@@ -59,6 +59,7 @@ PAIRS = [
     (capture_jobs.capture_decode_report, capture_jobs.CAPTURE_DECODE_REPORT_SQL),
     (capture_jobs.decode_captured_users, capture_jobs.DECODE_CAPTURED_USERS_SQL),
     (capture_jobs.capture_to_documents_job, capture_jobs.CAPTURE_TO_DOCUMENTS_SQL),
+    (capture_jobs.capture_lag, capture_jobs.CAPTURE_LAG_SQL),
     (capture_jobs.enrich_captured_users_job, capture_jobs.ENRICH_CAPTURED_USERS_SQL),
     (capture_jobs.capture_users_job, capture_jobs.CAPTURE_USERS_SQL),
     (capture_jobs.publish_users_atomic_job, capture_jobs.PUBLISH_USERS_ATOMIC_SQL),
