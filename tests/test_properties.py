@@ -87,3 +87,37 @@ def test_folds_and_joins_match_replay(spark, user_rows, event_rows, split_rows):
         looked = E.enrich(events_df, versions, mode == "latest", split_rows)
         got = {r["offset"]: (r["user"] if r["matched"] else None) for r in looked.collect()}
         assert got == _expected_enrich(users, events, mode)
+
+
+doc_rows = st.lists(st.tuples(st.sampled_from(["1", "2", "10", None]), st.one_of(st.none(), st.integers(0, 5)),
+                              st.sampled_from(["READY", "DELIVERED", "delivered", " READY", None])),
+                    min_size=1, max_size=30)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(doc_rows)
+def test_parcel_buckets_match_sql(spark, rows):
+    import duckdb
+
+    from compare import assert_same
+    from tidemark.operators import buckets as B
+    from tidemark.plans import parcel_jobs as P
+
+    data = [(f"d{i:03d}", f"parcels-{1 + i % 2:06d}", pid, None if t is None else BASE + dt.timedelta(hours=t), s)
+            for i, (pid, t, s) in enumerate(rows)]
+    schema = "_id string, _index string, id string, time timestamp, status string"
+    docs = spark.createDataFrame(data, schema)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("parcel_docs", docs.toPandas())
+    pairs = [(B.latest_event_per_entity(docs), P.LATEST_EVENT_PER_ENTITY_SQL),
+             (B.entities_in_status(docs, "DELIVERED"), P.ENTITIES_IN_STATUS_SQL),
+             (B.latest_hit_in_status(docs, "READY"), P.LATEST_HIT_IN_STATUS_SQL),
+             (B.parcel_status_board(docs), P.PARCEL_STATUS_BOARD_SQL),
+             (B.filter_bucket(docs, "DELIVERED"), P.FILTER_BUCKET_SQL),
+             (B.top_hits(docs, 20, 1, sort=True), P.TOP_HITS_SORTED_SQL),
+             (B.duplicate_documents(docs), P.DUPLICATE_DOCUMENTS_SQL),
+             (B.status_transitions(docs, bucket_hours=2), P.PARCEL_STATUS_TRANSITIONS_SQL)]
+    for got, sql in pairs:
+        assert_same(got, con.execute(sql).df())
