@@ -121,3 +121,35 @@ def test_parcel_buckets_match_sql(spark, rows):
              (B.status_transitions(docs, bucket_hours=2), P.PARCEL_STATUS_TRANSITIONS_SQL)]
     for got, sql in pairs:
         assert_same(got, con.execute(sql).df())
+
+
+tweet_rows = st.lists(st.tuples(
+    st.sampled_from(["iBrock", "IBROCK fan", "ibrock ibrock", "Alice", "A", "alan", "", None]),
+    st.sampled_from(["United States", "united states", " United States", "Texas, United States", "France", None]),
+    st.sampled_from([None, (1.0, 2.0), (None, None), (None, 3.0)])), min_size=1, max_size=25)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(tweet_rows)
+def test_search_matches_sql(spark, rows):
+    import duckdb
+
+    from compare import assert_same
+    from tidemark.plans import search_jobs as S
+
+    # Tweets made up for the test.
+    data = [(f"{i:03d}", (name, loc), None if geo is None else {"Latitude": geo[0], "Longitude": geo[1]}, "x")
+            for i, (name, loc, geo) in enumerate(rows)]
+    schema = ("_id string, User struct<Name: string, Location: string>, "
+              "GeoLocation struct<Latitude: double, Longitude: double>, text string")
+    tweets = spark.createDataFrame(data, schema)
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="tidemark-tweets-")
+    tweets.coalesce(1).write.parquet(f"{folder}/tweet_docs.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW tweet_docs AS SELECT * FROM read_parquet('{folder}/tweet_docs.parquet/*.parquet')")
+    for name in ["term_filter", "term_query", "match_query", "match_ranked", "exists_query", "regexp_query",
+                 "match_location_terms", "bool_query", "search_top_n"]:
+        got = getattr(S, name)(spark, folder)
+        assert_same(got, con.execute(getattr(S, name.upper() + "_SQL")).df())
