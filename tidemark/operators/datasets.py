@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.json import is_json_object
+
 def shard_stats(docs: DataFrame) -> DataFrame:
     """Documents and bytes per data file of each generation, to show skew between storage units.
 
@@ -99,8 +101,7 @@ def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | Non
     checkpoint_root(bodies.sparkSession)
     doc_id = F.col(id_col) if id_col else F.monotonically_increasing_id()
     level = (bodies.select(doc_id.alias("_doc"), F.col(body_col).alias("_text"))
-             .where(F.try_parse_json("_text").isNotNull()
-                    & F.schema_of_variant(F.try_parse_json("_text")).startswith("OBJECT"))
+             .where(is_json_object(F.col("_text")))
              .select("_doc", F.lit("").alias("_prefix"), "_text"))
     found = None
     for _ in range(max_depth):
