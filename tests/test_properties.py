@@ -153,3 +153,43 @@ def test_search_matches_sql(spark, rows):
                  "match_location_terms", "bool_query", "search_top_n"]:
         got = getattr(S, name)(spark, folder)
         assert_same(got, con.execute(getattr(S, name.upper() + "_SQL")).df())
+
+
+# Payload bodies made up for the test, broken ones included on purpose.
+BODIES = [b'{"id": 1, "name": "Ann", "updated_at": 1704067200000}', b'{"id": 2, "name": null, "email": "x@y.invalid"}',
+          b' {"id": 3} ', b'{"id": 4} x', b'{"id": 5', b'[1, 2]', b'{"id": "6"}', b'{"id": 7.5}', b'{"name": "n"}',
+          b'\xff\xfe{"id": 8}', b'{"id": 9, "updated_at": "soon", "extra": [1]}', b'{"id": -10, "name": 12}']
+frames = st.one_of(st.none(), st.binary(max_size=4),
+                   st.tuples(st.sampled_from([0, 0, 0, 1]), st.sampled_from([1, 2, 9]), st.sampled_from(BODIES))
+                   .map(lambda t: bytes([t[0]]) + t[1].to_bytes(4, "big") + t[2]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(st.tuples(frames, st.booleans()), min_size=1, max_size=20))
+def test_capture_decoding_matches_sql(spark, data_dir, rows):
+    import shutil
+    import tempfile
+
+    import duckdb
+
+    from compare import assert_same
+    from tidemark.plans import capture_jobs as C
+
+    folder = tempfile.mkdtemp(prefix="tidemark-capture-")
+    shutil.copy(f"{data_dir}/sf0.01/payload_schemas.parquet", f"{folder}/payload_schemas.parquet")
+    data = []
+    for offset, (value, dup) in enumerate(rows):
+        row = (None, value, "mysql-users", 0, offset, BASE + dt.timedelta(seconds=offset))
+        data.extend([row, row] if dup else [row])
+    log = spark.createDataFrame(data, "key string, value binary, topic string, partition int, offset long, "
+                                      "timestamp timestamp")
+    log.coalesce(1).write.parquet(f"{folder}/capture_log.parquet")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW capture_log AS SELECT * FROM read_parquet('{folder}/capture_log.parquet/*.parquet')")
+    con.execute(f"CREATE VIEW payload_schemas AS SELECT * FROM read_parquet('{folder}/payload_schemas.parquet')")
+    for name, sql in [("capture_decode_report", C.CAPTURE_DECODE_REPORT_SQL),
+                      ("decode_captured_users", C.DECODE_CAPTURED_USERS_SQL),
+                      ("capture_to_documents_job", C.CAPTURE_TO_DOCUMENTS_SQL)]:
+        assert_same(getattr(C, name)(spark, folder), con.execute(sql).df())
