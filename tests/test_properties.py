@@ -193,3 +193,52 @@ def test_capture_decoding_matches_sql(spark, data_dir, rows):
                       ("decode_captured_users", C.DECODE_CAPTURED_USERS_SQL),
                       ("capture_to_documents_job", C.CAPTURE_TO_DOCUMENTS_SQL)]:
         assert_same(getattr(C, name)(spark, folder), con.execute(sql).df())
+
+
+post_kinds = st.one_of(
+    st.tuples(st.just("doc"), st.sampled_from(["parcels_write", "parcels_write", "parcels-000001", "parcels-000002"]),
+              st.sampled_from(['{"id": "1", "time": "2024-01-01T00:00:00Z"}', '{"id": 2}', '{"id": "3", "time": 5}',
+                               '{"id": "4", "time": "2024-02-30T00:00:00Z"}', '{"id": "5"', '{"id": "6"} x'])),
+    st.tuples(st.just("rollover"), st.just("parcels_write"),
+              st.sampled_from(['{"conditions": {"max_docs": 1}}', '{"conditions": {"max_docs": 3}}',
+                               '{"conditions": {}}', '{"conditions"'])))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture],
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(post_kinds, min_size=1, max_size=25))
+def test_post_replay_matches_sequential_replay(spark, posts):
+    import json
+
+    from tidemark.operators.indexing import index_posts, rollover_history
+
+    df = spark.createDataFrame([(i + 1, k, t, b, BASE) for i, (k, t, b) in enumerate(posts)],
+                               "post_seq long, kind string, target string, body string, posted_at timestamp")
+    docs, rejected = index_posts(df)
+    placed = {r["post_seq"]: r["_index"] for r in docs.collect()}
+    accepted = set(placed)
+    gen, counts, expected, audit = 1, {}, {}, {}
+    for seq, (kind, target, body) in enumerate(posts, start=1):
+        current = f"parcels-{gen:06d}"
+        if kind == "rollover":
+            try:
+                limit = json.loads(body)["conditions"]["max_docs"]
+            except (ValueError, KeyError):
+                limit = None
+            rolled = limit is not None and counts.get(current, 0) >= limit
+            audit[seq] = (current, counts.get(current, 0), limit, rolled)
+            gen += 1 if rolled else 0
+        elif seq in accepted:
+            where = current if target == "parcels_write" else target
+            counts[where] = counts.get(where, 0) + 1
+            expected[seq] = where
+    assert placed == expected
+    assert accepted | {r["post_seq"] for r in rejected.collect()} == {i + 1 for i, p in enumerate(posts)
+                                                                     if p[0] == "doc"}
+    for seq, (kind, target, body) in enumerate(posts, start=1):
+        if kind == "doc":
+            ok_time = '"time": 5' in body or '2024-01-01' in body or '"time"' not in body
+            assert (seq in accepted) == (body.endswith("}") and ok_time)
+    got = {r["post_seq"]: (r["generation"], r["docs"], r["max_docs"], r["rolled"])
+           for r in rollover_history(df).collect()}
+    assert got == audit
