@@ -130,3 +130,55 @@ def test_batch_writers_are_idempotent_on_replay(spark, sf001, scratch):
     sink(capture, 1)
     docs = spark.read.parquet(f"{scratch}/docs").drop("batch")
     assert_same(docs, capture_jobs.capture_to_documents_job(spark, sf001))
+
+
+def _write_chunks(src: str, dst: str, name: str, step: int, parts: int = 3) -> None:
+    """Write the step-th of ``parts`` row chunks of a table (arrival order, not time order)."""
+    table = pq.read_table(f"{src}/{name}.parquet")
+    size = -(-table.num_rows // parts)
+    fname = f"{name}.parquet" if step == 0 else f"{name}-{step}.parquet"
+    pq.write_table(table.slice(step * size, size), os.path.join(dst, fname))
+
+
+def test_stream_table_first_mode_across_restarts(spark, sf001, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for step in range(3):
+        _slice_tables(sf001, feed, ["user_log"], step)
+        stream_jobs.run_stream_table(spark, feed, f"{scratch}/table", f"{scratch}/ckpt", "first")
+    assert_same(stream_jobs.read_stream_table(spark, f"{scratch}/table"), log_jobs.first_by_key(spark, sf001))
+
+
+def test_parcel_board_across_restarts_in_any_order(spark, sf001, scratch):
+    from tidemark.streaming.sinks import read_upserts
+    from pyspark.sql import types as T
+
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for step in range(3):
+        _write_chunks(sf001, feed, "parcel_docs", step)
+        stream_jobs.run_stream_parcel_latest_status(spark, feed, f"{scratch}/table", f"{scratch}/ckpt")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("doc_count", T.LongType()),
+                           T.StructField("_id", T.StringType()), T.StructField("_index", T.StringType()),
+                           T.StructField("time", T.TimestampType()), T.StructField("status", T.StringType()),
+                           T.StructField("_deleted", T.BooleanType())])
+    assert_same(read_upserts(spark, f"{scratch}/table", schema, ["id"]),
+                parcel_jobs.latest_event_per_entity(spark, sf001, size=None))
+
+
+def test_capture_sink_across_restarts(spark, sf001, scratch):
+    import shutil
+
+    from tidemark.plans import capture_jobs
+    from tidemark.streaming.sinks import read_batches
+
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    shutil.copy(f"{sf001}/payload_schemas.parquet", f"{feed}/payload_schemas.parquet")
+    for step in range(3):
+        _write_chunks(sf001, feed, "capture_log", step)
+        stream_jobs.run_stream_capture_documents(spark, feed, f"{scratch}/docs", f"{scratch}/quarantine",
+                                                 f"{scratch}/ckpt")
+    expected = capture_jobs.capture_to_documents_job(spark, sf001)
+    docs = read_batches(spark, f"{scratch}/docs", expected.schema).drop("batch")
+    assert_same(docs, expected)
