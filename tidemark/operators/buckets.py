@@ -78,6 +78,7 @@ def per_parent_summary(docs: DataFrame, status: str | None = None) -> DataFrame:
 
 
 def latest_first_key_of(doc_col: str) -> Column:
+    """Sort key for a document struct column, as ``latest_first_key`` for flat columns."""
     d = F.col(doc_col)
     return F.struct(d["time"].isNull().alias("no_time"), (-F.unix_micros(d["time"])).alias("neg_time"),
                     d["_id"].alias("id_"))

@@ -51,6 +51,7 @@ def match_all(docs: DataFrame) -> DataFrame:
 
 
 def leaf_paths(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Dotted paths of a schema: every field, objects and their leaves alike."""
     out = []
     for f in schema.fields:
         path = f"{prefix}{f.name}"

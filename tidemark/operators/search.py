@@ -94,6 +94,7 @@ def has_value(docs: DataFrame, field: str) -> Column:
 
 
 def exists_clause(docs: DataFrame, field: str) -> tuple[Column, Column]:
+    """The field has a value; constant score 1."""
     return has_value(docs, field), F.lit(1.0)
 
 
@@ -129,21 +130,25 @@ def clause(docs: DataFrame, spec: dict, scored: bool = True) -> tuple[Column, Co
 # ---------------------------------------------------------------- queries
 
 def term_filter(docs: DataFrame, field: str, value: str) -> DataFrame:
+    """Documents whose keyword field equals ``value`` exactly (unscored): _id."""
     pred, _ = term_clause(docs, field, value, scored=False)
     return docs.where(pred).select("_id")
 
 
 def term_query(docs: DataFrame, field: str, value: str) -> DataFrame:
+    """Exact matches scored by the rarity of ``value``: _id, _score."""
     pred, score = term_clause(docs, field, value)
     return docs.where(pred).select("_id", score.alias("_score"))
 
 
 def match_query(docs: DataFrame, field: str, query: str) -> DataFrame:
+    """Documents sharing a word with ``query`` in the analyzed field: _id."""
     pred, _ = match_clause(docs, field, query, scored=False)
     return docs.where(pred).select("_id")
 
 
 def match_scored(docs: DataFrame, field: str, query: str) -> DataFrame:
+    """Full-text hits with their BM25 scores: _id, _score."""
     pred, score = match_clause(docs, field, query)
     return docs.where(pred).select("_id", score.alias("_score"))
 
@@ -169,11 +174,13 @@ def bool_query(docs: DataFrame, must: list[dict] | None = None, filter: list[dic
 
 
 def exists_query(docs: DataFrame, field: str) -> DataFrame:
+    """Documents where the field has a value, score 1: _id, _score."""
     pred, score = exists_clause(docs, field)
     return docs.where(pred).select("_id", score.alias("_score"))
 
 
 def regexp_query(docs: DataFrame, field: str, pattern: str) -> DataFrame:
+    """Documents whose whole field value matches ``pattern``, score 1: _id, _score."""
     pred, score = regexp_clause(field, pattern)
     return docs.where(pred).select("_id", score.alias("_score"))
 
