@@ -182,3 +182,26 @@ def test_capture_sink_across_restarts(spark, sf001, scratch):
     expected = capture_jobs.capture_to_documents_job(spark, sf001)
     docs = read_batches(spark, f"{scratch}/docs", expected.schema).drop("batch")
     assert_same(docs, expected)
+
+
+def test_copy_in_a_later_batch_is_not_emitted_twice(spark, scratch):
+    import pandas as pd
+
+    def write(name, rows):
+        # Log records made up for the test.
+        pdf = pd.DataFrame(rows, columns=["key", "value", "topic", "partition", "offset", "timestamp"])
+        pdf["partition"] = pdf["partition"].astype("int32")
+        pdf["timestamp"] = pd.to_datetime(pdf["timestamp"], utc=True).astype("datetime64[us, UTC]")
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), os.path.join(feed, name))
+
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    write("user_log.parquet", [("a", "Ann", "users", 0, 0, "2024-01-01T00:00:01Z")])
+    write("event_log.parquet", [("a", "e1", "events", 0, 0, "2024-01-01T00:00:10Z")])
+    out, misses, ckpt = (os.path.join(scratch, d) for d in ("out", "misses", "ckpt"))
+    stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, "latest")
+    write("event_log-1.parquet", [("a", "e1", "events", 0, 0, "2024-01-01T00:00:10Z"),
+                                  ("a", "e2", "events", 0, 1, "2024-01-01T00:00:20Z")])
+    stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, "latest")
+    raw = sorted(r["value"] for r in spark.read.parquet(out).collect())
+    assert raw == ["User Ann sent e1", "User Ann sent e2"]

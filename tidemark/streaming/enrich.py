@@ -8,8 +8,10 @@ logs arrive in timestamp order. One key's rows per micro-batch are bounded by
 the trigger's input cap, however hot the key.
 
 State per key: ``seen`` (a version exists), ``name`` (null after a
-tombstone in latest mode) and ``max_ts`` (the running maximum of user record
-times, which makes effective times survive restarts).
+tombstone in latest mode), ``max_ts`` (the running maximum of user record
+times, which makes effective times survive restarts), and the newest event
+time with the ids of the events at that time (so a copy of a record that
+arrives in a later batch, at the same time, is dropped; only ties are kept).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from tidemark.functions.text import format_message
 from tidemark.streaming.sinks import write_batch
 
 OUTPUT_SCHEMA = "key string, value string, partition int, offset long, ts_us long, user string, matched boolean"
-STATE_SCHEMA = "seen boolean, name string, max_ts long"
+STATE_SCHEMA = "seen boolean, name string, max_ts long, front_ts long, front_ids array<long>"
 
 
 def _step(mode: str):
@@ -32,7 +34,8 @@ def _step(mode: str):
     def run(key, batches, state):
         frames = list(batches)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seen, name, max_ts = (state.get if state.exists else (False, None, None))
+        seen, name, max_ts, front_ts, front_ids = (state.get if state.exists else (False, None, None, None, None))
+        front = set(front_ids or [])
         side = pdf["side"].to_numpy()
         ts = pdf["ts_us"].to_numpy(dtype="int64")
         off = pdf["offset"].to_numpy(dtype="int64")
@@ -46,6 +49,17 @@ def _step(mode: str):
         idx = order[keep]
         users = idx[side[idx] == 0]
         events = idx[side[idx] == 1]
+        # A repeated event whose first copy came in an earlier batch sits at the newest event time
+        # already processed for the key; those events' ids are kept, so the copy is dropped here.
+        ids = part * (1 << 48) + off
+        if front_ts is not None and len(events):
+            events = events[~((ts[events] == front_ts) & np.isin(ids[events], list(front)))]
+        if len(events):
+            newest = int(ts[events].max())
+            if front_ts is None or newest > front_ts:
+                front_ts, front = newest, set()
+            if newest == front_ts:
+                front |= set(ids[events][ts[events] == newest].tolist())
         users = users[np.lexsort((part[users], off[users]))]
         if mode == "latest":
             t_users = np.maximum.accumulate(ts[users]) if len(users) else ts[users]
@@ -71,7 +85,7 @@ def _step(mode: str):
         matched = (has_batch_version | bool(seen)) & np.array([n is not None for n in event_names], dtype=bool)
         if is_user.any():
             seen, name = True, names[int(is_user.sum()) - 1]
-        state.update((bool(seen), name, max_ts))
+        state.update((bool(seen), name, max_ts, front_ts, sorted(front) if front else None))
         ev = rows[~is_user]
         yield pd.DataFrame({"key": pdf["key"].to_numpy(dtype=object)[ev], "value": val[ev],
                             "partition": part[ev].astype("int32"), "offset": off[ev], "ts_us": ts[ev],
