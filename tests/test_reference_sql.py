@@ -14,6 +14,7 @@ PAIRS = [
     (log_jobs.enrich_latest_job, log_jobs.ENRICH_LATEST_SQL),
     (log_jobs.enrich_first_job, log_jobs.ENRICH_FIRST_SQL),
     (log_jobs.unmatched_events, log_jobs.UNMATCHED_FIRST_SQL),
+    (log_jobs.late_user_events, log_jobs.LATE_USER_EVENTS_SQL),
     (log_jobs.user_activity_with_name, log_jobs.USER_ACTIVITY_WITH_NAME_SQL),
     (log_jobs.top_event_keys, log_jobs.TOP_EVENT_KEYS_SQL),
     (log_jobs.read_committed, log_jobs.READ_COMMITTED_SQL),

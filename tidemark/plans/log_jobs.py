@@ -111,6 +111,23 @@ def unmatched_events(spark: SparkSession, root: str, mode: str = "first",
     return E.missed_records(_looked_up(spark, root, mode, split_rows))
 
 
+def late_user_events(spark: SparkSession, root: str, split_rows: int = E.DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Per key with misses: events missed by the keep-first enrichment, when they began, and when the user appeared.
+
+    Columns: key, missed_events, first_missed_at, user_known_at (the first
+    user record's time, null for keys never seen) and wait_hours (from the
+    first missed event to the user's appearance; null when the user never
+    appeared). Built from per-key aggregates, so a busy key costs one row.
+    """
+    misses = (E.missed_records(_looked_up(spark, root, "first", split_rows))
+              .groupBy("key").agg(F.count(F.lit(1)).alias("missed_events"),
+                                  F.min("timestamp").alias("first_missed_at")))
+    known = T.first_by_key(_users(spark, root)).select("key", F.col("timestamp").alias("user_known_at"))
+    wait = (F.unix_micros("user_known_at") - F.unix_micros("first_missed_at")) / F.lit(3_600_000_000.0)
+    return (misses.join(known, "key", "left")
+            .select("key", "missed_events", "first_missed_at", "user_known_at", wait.cast("double").alias("wait_hours")))
+
+
 def run_enrich_job(spark: SparkSession, root: str, out_root: str, mode: str = "first",
                    split_rows: int = E.DEFAULT_SPLIT_ROWS) -> str:
     """Run an enrichment job end to end and return the committed batch id.
@@ -548,3 +565,12 @@ SELECT key, value FROM (
   FROM c) t
 WHERE rn = 1
 """
+
+LATE_USER_EVENTS_SQL = f"""
+WITH m AS ({UNMATCHED_FIRST_SQL}), {_FIRST}
+SELECT m.key, count(*) AS missed_events, min(m."timestamp") AS first_missed_at,
+       any_value(f."timestamp") AS user_known_at,
+       (epoch_us(any_value(f."timestamp")) - epoch_us(min(m."timestamp"))) / 3600000000.0 AS wait_hours
+FROM m LEFT JOIN first_users f ON m.key = f.key
+GROUP BY m.key
+"""
