@@ -49,6 +49,7 @@ PAIRS = [
     (search_jobs.search_top_n, search_jobs.SEARCH_TOP_N_SQL),
     (search_jobs.bool_query, search_jobs.BOOL_QUERY_SQL),
     (log_jobs.users_as_of, log_jobs.USERS_AS_OF_SQL),
+    (log_jobs.users_changed_between, log_jobs.USERS_CHANGED_BETWEEN_SQL),
     (log_jobs.user_name_history, log_jobs.USER_NAME_HISTORY_SQL),
     (log_jobs.first_vs_latest_divergence, log_jobs.FIRST_VS_LATEST_DIVERGENCE_SQL),
     (log_jobs.compact_user_log_job, log_jobs.COMPACT_USER_LOG_SQL),

@@ -49,6 +49,21 @@ def users_as_of(spark: SparkSession, root: str, at: str = "2024-02-15T00:00:00Z"
     return T.users_as_of(_users(spark, root), F.lit(at).cast("timestamp"))
 
 
+def users_changed_between(spark: SparkSession, root: str, start: str = "2024-02-01T00:00:00Z",
+                          end: str = "2024-03-01T00:00:00Z") -> DataFrame:
+    """Users whose name at ``end`` differs from their name at ``start`` (renamed, created or deleted).
+
+    Columns: key, name_before, name_after (null where the user did not exist
+    or was deleted). Both sides are per-key as-of tables, joined on the key.
+    """
+    users = _users(spark, root)
+    before = T.users_as_of(users, F.lit(start).cast("timestamp")).select("key", F.col("value").alias("name_before"))
+    after = T.users_as_of(users, F.lit(end).cast("timestamp")).select("key", F.col("value").alias("name_after"))
+    return (before.join(after, "key", "full")
+            .where(~F.col("name_before").eqNullSafe(F.col("name_after")))
+            .select("key", "name_before", "name_after"))
+
+
 def user_name_history(spark: SparkSession, root: str) -> DataFrame:
     """Each user's names over time: every version with the interval it was current (deletions included)."""
     return T.version_history(_users(spark, root))
@@ -574,3 +589,14 @@ SELECT m.key, count(*) AS missed_events, min(m."timestamp") AS first_missed_at,
 FROM m LEFT JOIN first_users f ON m.key = f.key
 GROUP BY m.key
 """
+
+USERS_CHANGED_BETWEEN_SQL = f"""
+WITH {_USERS_EFF},
+b AS (SELECT key, value FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn
+      FROM users_eff WHERE eff <= TIMESTAMPTZ '2024-02-01 00:00:00+00') t WHERE rn = 1 AND value IS NOT NULL),
+a AS (SELECT key, value FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn
+      FROM users_eff WHERE eff <= TIMESTAMPTZ '2024-03-01 00:00:00+00') t WHERE rn = 1 AND value IS NOT NULL)
+SELECT coalesce(b.key, a.key) AS key, b.value AS name_before, a.value AS name_after
+FROM b FULL OUTER JOIN a ON b.key = a.key
+WHERE b.value IS DISTINCT FROM a.value
+"""
