@@ -7,13 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, language, mixing, simhash, substrings
+from tidemark.llm import bpe, extraction, language, mixing, neighbours, simhash, substrings, urls, vectors
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 PASSAGE_WORDS = 35
 SOURCE_WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
+URL_RULES = (urls.Rule(urls.ALLOW, "com"), urls.Rule(urls.BLOCK, "example.com", "/en/"),
+             urls.Rule(urls.ALLOW, "www.example.com", "/en/"), urls.Rule(urls.BLOCK, "net", "/es/"),
+             urls.Rule(urls.BLOCK, "net", "/fr/"))
+NEIGHBOURS = 5
+# One vector in this many is a query.
+QUERY_STEP = 50
+LEAST_COSINE = 0.98
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -77,3 +84,27 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", bpe.encoded(F.col("text"), vocabulary).alias("tokens"))
             .select("doc_id", (F.length(ids) / 4).cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                     F.sha2(bpe.decoded(ids, vocabulary), 256).alias("decoded_sha256")))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return (_table(spark, root, "pages").select("page_id", urls.judged(F.col("url"), URL_RULES).alias("judged"))
+            .select("page_id", "judged.*"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, by the wrapper of its host."""
+    host = F.nullif(urls.host(F.col("url")), F.lit(""))
+    return (extraction.with_main_text(_table(spark, root, "pages"), host, F.col("html"))
+            .select("page_id", "url", F.col("main_text").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest vectors of every fiftieth one."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % QUERY_STEP == 0, NEIGHBOURS)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicates of every vector among those with its label."""
+    return vectors.near_duplicates(_table(spark, root, "embeddings"), LEAST_COSINE)
