@@ -125,15 +125,16 @@ def _tested(levels: list[int], columns: list[pa.Array], row: int) -> list[tuple[
     return [(n, np.asarray(c[row].as_py() or (), dtype=np.int64)) for n, c in zip(levels, columns)]
 
 
-def _lone_pieces(rows: DataFrame, done: list[int], length: int, window: int) -> DataFrame:
+def _lone_pieces(rows: DataFrame, text: str, done: list[int], length: int, window: int) -> DataFrame:
     """(_passages, _lone_<length>): the tested pieces of each text that occur nowhere else.
 
-    rows: a text's key, the text, and the lone pieces of each length that is done.
+    rows: _passages, the texts' key; the texts; and _lone_<length> of each length that is done.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, *lone = batch.columns
+            keys, texts = batch.column("_passages"), batch.column(text)
+            lone = [batch.column(f"_lone_{n}") for n in done]
             for i in range(batch.num_rows):
                 words = Words(texts[i].as_py())
                 is_open = _open_windows(words, _tested(done, lone, i), window)
@@ -165,7 +166,9 @@ def without_repeats(docs: DataFrame, window: int, text: str = "text", doc_id: st
     names = [f"_lone_{n}" for n in levels]
     rows = docs.withColumn("_passages", F.xxhash64(doc_id, text))
     for i, length in enumerate(levels):
-        lone = _lone_pieces(rows.select("_passages", text, *names[:i]), levels[:i], length, window)
+        # Later steps take all columns, though they need few: then the texts are dealt out by key
+        # once for all of them, as Spark uses an exchange again only if its columns are the same.
+        lone = _lone_pieces(rows if i else rows.select("_passages", text), text, levels[:i], length, window)
         rows = rows.join(lone, "_passages", "left")
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
