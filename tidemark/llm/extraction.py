@@ -169,7 +169,7 @@ def is_side(key: str, in_main: bool) -> bool:
 def main_text(page: Element, wrapper: Element | None) -> str:
     """The article's blocks in page order, joined by one space.
 
-    Where a page has an article or main element, only those count. Elsewhere a text that the
+    Where a page has an article or main element, only those count. Elsewhere a block that the
     wrapper has seen unchanged on several pages belongs to the template and is left out, if
     the pages differ in other places.
     """
@@ -186,14 +186,17 @@ def main_text(page: Element, wrapper: Element | None) -> str:
     restricted = has_main(page)
     templated = not restricted and wrapper is not None and varies(wrapper)
 
-    def read(x: Element, known: Element | None, in_main: bool) -> None:
+    def same(block: Element) -> bool:
+        return all(k.text is not None if k.key == "#" else same(k) for k in block.kids
+                   if k.key == "#" or k.key.split()[0] in _INLINE)
+
+    def read(x: Element, known: Element | None, in_main: bool, fixed: bool) -> None:
         at = 0
         for kid in x.kids:
             place = find(known.kids, at, kid.key) if known else -1
             own = known.kids[place] if place >= 0 else None
             at = place + (not own.many) if own else at
             if kid.key == "#":
-                fixed = templated and own is not None and own.text is not None and own.n >= TEMPLATE_PAGES
                 if (in_main or not restricted) and not fixed:
                     blocks[-1].append(html.unescape(kid.words))
                 continue
@@ -201,11 +204,13 @@ def main_text(page: Element, wrapper: Element | None) -> str:
             if tag not in _INLINE:
                 blocks.append([])
             if not is_side(kid.key, in_main):
-                read(kid, own, in_main or tag in _MAIN_TAGS)
+                block = fixed if tag in _INLINE else (
+                    templated and own is not None and own.n >= TEMPLATE_PAGES and same(own))
+                read(kid, own, in_main or tag in _MAIN_TAGS, block)
             if tag not in _INLINE:
                 blocks.append([])
 
-    read(page, wrapper, False)
+    read(page, wrapper, False, False)
     return " ".join(text for block in blocks if (text := " ".join("".join(block).split())))
 
 

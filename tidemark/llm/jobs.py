@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, extraction, language, mixing, neighbours, simhash, substrings, urls, vectors
+from tidemark.llm import (
+    bpe, byte_repeats, extraction, language, mixing, neighbours, simhash, substrings, urls, vectors,
+)
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 PASSAGE_WORDS = 35
+STRING_BYTES = 400
 SOURCE_WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 URL_RULES = (urls.Rule(urls.ALLOW, "com"), urls.Rule(urls.BLOCK, "example.com", "/en/"),
@@ -58,6 +61,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
                     F.sha2("passages.kept", 256).alias("kept_sha256")))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of each document lie in strings that repeat, and a digest of the others."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    starts, ends = F.col("bytes.starts"), F.col("bytes.ends")
+    removed = F.aggregate(F.zip_with(starts, ends, lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
+    return (byte_repeats.without_repeats(docs, STRING_BYTES)
+            .select("doc_id", "bytes.n_bytes", removed.alias("n_removed"), F.size(starts).cast("long").alias("n_spans"),
+                    F.sha2("bytes.kept", 256).alias("kept_sha256")))
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with their place in a mix of the sources; see ``mixing.mixed``."""
     return mixing.mixed(docs, F.array("source"), mixing.word_count(F.col("text")), F.struct("doc_id", "text"),

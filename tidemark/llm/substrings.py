@@ -25,7 +25,7 @@ _BASE = 0x9E3779B97F4A7C15
 _NONE = ~np.uint64(0)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # A random value for each byte.
-_CODES = np.random.default_rng(1).integers(1, 1 << 64, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 64, 256, dtype=np.uint64)
 
 
 def lengths(window: int, shortest: int = SHORTEST_PIECE) -> list[int]:
@@ -43,13 +43,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for x in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def _sums(values: np.ndarray) -> np.ndarray:
-    """Running sums that give the hash of any stretch by one subtraction; see ``_stretches``."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums that give the hash of any stretch by one subtraction; see ``stretch_hashes``."""
     up, _ = _powers(1 << max(16, len(values).bit_length()))
     return np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values * up[:len(values)], dtype=np.uint64)))
 
 
-def _stretches(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+def stretch_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """Hash of the values from each start up to its end: a polynomial modulo 2**64, mixed."""
     _, down = _powers(1 << max(16, (len(sums) - 1).bit_length()))
     x = (sums[ends] - sums[starts]) * down[:len(sums)][starts]
@@ -64,7 +64,7 @@ class Words:
         codes = np.frombuffer(self.data, dtype=np.uint8)
         edges = np.flatnonzero(np.diff(np.concatenate(([False], ~_SPACE[codes], [False]))))
         self.starts, self.ends = edges[::2], edges[1::2]
-        self._word_sums = _sums(_stretches(_sums(_CODES[codes]), self.starts, self.ends))
+        self._word_sums = running_sums(stretch_hashes(running_sums(BYTE_CODES[codes]), self.starts, self.ends))
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -72,14 +72,14 @@ class Words:
     def pieces(self, length: int) -> np.ndarray:
         """Hash of the ``length`` words that start at each place."""
         n = max(len(self) - length + 1, 0)
-        return _stretches(self._word_sums, slice(n), slice(length, length + n))
+        return stretch_hashes(self._word_sums, slice(n), slice(length, length + n))
 
     def without(self, gone: np.ndarray) -> bytes:
         """The words that are not ``gone``, joined by one space."""
         return b" ".join(w for w, x in zip(self.data.split(), gone.tolist()) if not x)
 
 
-def _extreme(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def extreme(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """pick over every ``width`` neighbours, by doubling."""
     at = 1
     while at < width:
@@ -88,6 +88,14 @@ def _extreme(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return x
 
 
+def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
+    """Which of ``n`` items lie in one of the stretches of ``width`` items."""
+    edges = np.zeros(n + 1, dtype=np.int64)
+    edges[starts] += 1
+    edges[starts + width] -= 1
+    return np.cumsum(edges[:-1]) > 0
+
+
 def _open_windows(words: Words, tested: list[tuple[int, np.ndarray]], window: int) -> np.ndarray:
     """Which windows of the text are still open after the tests so far.
 
@@ -103,7 +111,7 @@ def _open_windows(words: Words, tested: list[tuple[int, np.ndarray]], window: in
             single = np.full(len(hashes), _NONE)
             single[lone] = hashes[lone]
             width = window - length + 1
-            is_open &= _extreme(hashes, width, np.minimum) != _extreme(single, width, np.minimum)
+            is_open &= extreme(hashes, width, np.minimum) != extreme(single, width, np.minimum)
     return is_open
 
 
@@ -115,9 +123,9 @@ def _pieces(words: Words, is_open: np.ndarray, length: int, window: int) -> tupl
         places = np.flatnonzero(is_open)
     else:
         # A piece stands for a window that holds it if no piece of the window has a lower hash.
-        low = np.where(is_open, _extreme(hashes, width, np.minimum), np.uint64(0))
+        low = np.where(is_open, extreme(hashes, width, np.minimum), np.uint64(0))
         edge = np.zeros(width - 1, dtype=np.uint64)
-        places = np.flatnonzero(_extreme(np.concatenate((edge, low, edge)), width, np.maximum) == hashes)
+        places = np.flatnonzero(extreme(np.concatenate((edge, low, edge)), width, np.maximum) == hashes)
     return places, hashes[places]
 
 
@@ -177,10 +185,7 @@ def without_repeats(docs: DataFrame, window: int, text: str = "text", doc_id: st
         for i in range(len(texts)):
             words = Words(texts[i].as_py())
             repeated = np.flatnonzero(_open_windows(words, _tested(levels, lone, i), window))
-            edges = np.zeros(len(words) + 1, dtype=np.int64)
-            edges[repeated] += 1
-            edges[repeated + window] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
+            gone = covered(repeated, window, len(words))
             out.append((len(words), int(gone.sum()), words.without(gone).decode("utf-8")))
         columns = zip(*out) if out else ((), (), ())
         return pa.StructArray.from_arrays(
