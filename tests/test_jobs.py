@@ -15,12 +15,11 @@ from tidemark.sources import logs as L
 
 def test_enrich_job_publishes_output_and_misses_atomically(spark, sf001, scratch):
     batch = log_jobs.run_enrich_job(spark, sf001, scratch, "latest")
-    out_schema = log_jobs.enrich_latest_job(spark, sf001).schema
-    out = L.read_published(spark, f"{scratch}/output", out_schema).drop("batch")
+    out = log_jobs.read_enriched(spark, scratch).drop("batch")
     assert_same(out, log_jobs.enrich_latest_job(spark, sf001).toPandas())
-    misses = L.read_published(spark, f"{scratch}/misses", out_schema).drop("batch")
+    misses = log_jobs.read_enriched(spark, scratch, matched=False).drop("batch")
     assert_same(misses, log_jobs.unmatched_events(spark, sf001, "latest").toPandas())
-    assert L.committed_batches(spark, f"{scratch}/output")[0].endswith(f"batch={batch}")
+    assert L.committed_batches(spark, scratch)[0].endswith(f"batch={batch}")
     assert spark.table("users_latest").count() == log_jobs.latest_by_key(spark, sf001).count()
 
 

@@ -12,6 +12,8 @@ import pytest
 
 from compare import assert_same
 from tidemark.plans import log_jobs, parcel_jobs, stream_jobs
+from tidemark.streaming.enrich import MISSED, read_enriched
+from tidemark.streaming.sinks import read_batches, write_batch
 
 CUTS = ["2024-01-20", "2024-02-20"]
 
@@ -42,14 +44,79 @@ def _slice_tables(src: str, dst: str, names: list[str], step: int) -> None:
 def test_stream_enrich_equals_batch_across_restarts(spark, sf001, scratch, mode):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
-    out, misses, ckpt = (os.path.join(scratch, d) for d in ("out", "misses", "ckpt"))
+    out = os.path.join(scratch, "out")
     for step in range(3):
         _slice_tables(sf001, feed, ["user_log", "event_log"], step)
-        stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, mode)
+        stream_jobs.run_stream_enrich_job(spark, feed, out, mode)
     expected = log_jobs.enrich_first_job(spark, sf001) if mode == "first" else log_jobs.enrich_latest_job(spark, sf001)
-    assert_same(stream_jobs.read_enrich_output(spark, out), expected.toPandas())
+    assert_same(read_enriched(spark, out), expected.toPandas())
     unmatched = log_jobs.unmatched_events(spark, sf001, mode)
-    assert_same(stream_jobs.read_enrich_output(spark, misses), unmatched.toPandas())
+    assert_same(read_enriched(spark, out, MISSED), unmatched.toPandas())
+
+
+def _cut(src: str, dst: str, name: str, files: int) -> None:
+    """Write a table as a folder of ``files`` part files in time order."""
+    os.makedirs(f"{dst}/{name}.parquet")
+    table = pq.read_table(f"{src}/{name}.parquet").sort_by("timestamp")
+    size = -(-table.num_rows // files)
+    for i in range(files):
+        pq.write_table(table.slice(i * size, size), f"{dst}/{name}.parquet/part-{i:05d}.parquet")
+
+
+@pytest.mark.parametrize(("mode", "user_files", "event_files"), [("first", 1, 7), ("latest", 5, 2), ("latest", 1, 9)])
+def test_folders_cut_differently_give_the_batch_result(spark, sf001, scratch, mode, user_files, event_files):
+    _cut(sf001, scratch, "user_log", user_files)
+    _cut(sf001, scratch, "event_log", event_files)
+    out = os.path.join(scratch, "out")
+    stream_jobs.run_stream_enrich_job(spark, scratch, out, mode, files_per_trigger=1)
+    expected = log_jobs.enrich_first_job(spark, sf001) if mode == "first" else log_jobs.enrich_latest_job(spark, sf001)
+    assert_same(read_enriched(spark, out), expected)
+
+
+def test_events_ahead_of_the_users_log_wait(spark, sf001, scratch):
+    """All events are there from the start, while the users log arrives in three parts."""
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    os.makedirs(feed)
+    _cut(sf001, feed, "event_log", 2)
+    for step in range(3):
+        _slice_tables(sf001, feed, ["user_log"], step)
+        stream_jobs.run_stream_enrich_job(spark, feed, out, "latest", complete=step == 2)
+        if step == 0:
+            assert read_enriched(spark, out).agg({"timestamp": "max"}).first()[0] < dt.datetime(2024, 1, 21)
+    assert_same(read_enriched(spark, out), log_jobs.enrich_latest_job(spark, sf001))
+
+
+def test_captured_users_as_a_stream(spark, sf001, scratch):
+    import shutil
+
+    from tidemark.plans import capture_jobs
+
+    shutil.copy(f"{sf001}/payload_schemas.parquet", f"{scratch}/payload_schemas.parquet")
+    _cut(sf001, scratch, "capture_log", 4)
+    _cut(sf001, scratch, "event_log", 3)
+    out = os.path.join(scratch, "out")
+    stream_jobs.run_stream_enrich_captured_job(spark, scratch, out, complete=False, files_per_trigger=1)
+    stream_jobs.run_stream_enrich_captured_job(spark, scratch, out)
+    assert_same(read_enriched(spark, out), capture_jobs.enrich_captured_users_job(spark, sf001))
+    assert_same(stream_jobs.read_undecodable(spark, scratch, out), capture_jobs.capture_decode_report(spark, sf001))
+
+
+@pytest.mark.parametrize("job", ["stream_table", "stream_parcel_latest_status", "stream_capture_documents"])
+def test_streams_read_folder_tables(spark, sf001, scratch, job):
+    for name in ("user_log", "parcel_docs", "capture_log", "payload_schemas"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert_same(getattr(stream_jobs, job)(spark, scratch), getattr(stream_jobs, job)(spark, sf001))
+
+
+def test_a_batch_that_died_halfway_is_written_once(spark, scratch):
+    """Part files without a commit marker, as a crash during a commit leaves them."""
+    rows = spark.range(10)
+    rows.write.parquet(f"{scratch}/batch=000000000000/died")
+    os.remove(f"{scratch}/batch=000000000000/died/_SUCCESS")
+    assert read_batches(spark, scratch, rows.schema).count() == 0
+    for _ in range(2):
+        write_batch(rows, scratch, 0)
+    assert read_batches(spark, scratch, rows.schema).count() == 10
 
 
 def test_stream_enrich_many_batches_in_one_run(spark, sf001, scratch):
@@ -57,11 +124,10 @@ def test_stream_enrich_many_batches_in_one_run(spark, sf001, scratch):
     os.makedirs(feed)
     for step in range(3):
         _slice_tables(sf001, feed, ["user_log", "event_log"], step)
-    out, misses, ckpt = (os.path.join(scratch, d) for d in ("out", "misses", "ckpt"))
-    stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, "latest", files_per_trigger=1)
-    batches = {r["batch"] for r in spark.read.parquet(out).select("batch").distinct().collect()}
-    assert len(batches) == 3
-    assert_same(stream_jobs.read_enrich_output(spark, out), log_jobs.enrich_latest_job(spark, sf001))
+    out = os.path.join(scratch, "out")
+    stream_jobs.run_stream_enrich_job(spark, feed, out, "latest", files_per_trigger=1)
+    assert len(os.listdir(f"{out}/events")) == 3
+    assert_same(read_enriched(spark, out), log_jobs.enrich_latest_job(spark, sf001))
 
 
 def test_stream_table_equals_batch_across_restarts(spark, sf001, scratch):
@@ -98,22 +164,14 @@ def test_stream_index_equals_batch_across_restarts(spark, sf001, scratch):
 
 def test_batch_writers_are_idempotent_on_replay(spark, sf001, scratch):
     """A batch written twice (a crash after the write, before the commit) leaves one copy."""
-    from pyspark.sql import functions as F
-
     from tidemark.plans import capture_jobs
     from tidemark.streaming import tables as ST
     from tidemark.streaming.documents import capture_documents_writer
-    from tidemark.streaming.enrich import enrichment_writer
-
-    events = (spark.read.parquet(f"{sf001}/event_log.parquet").where("key IS NOT NULL AND value IS NOT NULL")
-              .dropDuplicates(["partition", "offset"]))
-    batch = events.select("key", "value", "partition", "offset", "timestamp",
-                          F.lit("someone").alias("user"), (F.col("offset") % 2 == 0).alias("matched"))
-    write = enrichment_writer(f"{scratch}/out", f"{scratch}/miss")
-    write(batch, 0)
-    write(batch, 0)
-    written = spark.read.parquet(f"{scratch}/out")
-    assert written.count() == batch.where("matched").count()
+
+    events = spark.read.parquet(f"{sf001}/event_log.parquet")
+    write_batch(events, f"{scratch}/events", 0)
+    write_batch(events, f"{scratch}/events", 0)
+    assert read_batches(spark, f"{scratch}/events", events.schema).count() == events.count()
 
     users = spark.read.parquet(f"{sf001}/user_log.parquet")
     upsert = ST.upsert_writer(f"{scratch}/table")
@@ -128,7 +186,8 @@ def test_batch_writers_are_idempotent_on_replay(spark, sf001, scratch):
     sink(capture, 0)
     sink(capture, 0)
     sink(capture, 1)
-    docs = spark.read.parquet(f"{scratch}/docs").drop("batch")
+    expected = capture_jobs.capture_to_documents_job(spark, sf001)
+    docs = read_batches(spark, f"{scratch}/docs", expected.schema).drop("batch")
     assert_same(docs, capture_jobs.capture_to_documents_job(spark, sf001))
 
 
@@ -170,7 +229,6 @@ def test_capture_sink_across_restarts(spark, sf001, scratch):
     import shutil
 
     from tidemark.plans import capture_jobs
-    from tidemark.streaming.sinks import read_batches
 
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
@@ -198,10 +256,10 @@ def test_copy_in_a_later_batch_is_not_emitted_twice(spark, scratch):
     os.makedirs(feed)
     write("user_log.parquet", [("a", "Ann", "users", 0, 0, "2024-01-01T00:00:01Z")])
     write("event_log.parquet", [("a", "e1", "events", 0, 0, "2024-01-01T00:00:10Z")])
-    out, misses, ckpt = (os.path.join(scratch, d) for d in ("out", "misses", "ckpt"))
-    stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, "latest")
+    out = os.path.join(scratch, "out")
+    stream_jobs.run_stream_enrich_job(spark, feed, out, "latest")
     write("event_log-1.parquet", [("a", "e1", "events", 0, 0, "2024-01-01T00:00:10Z"),
                                   ("a", "e2", "events", 0, 1, "2024-01-01T00:00:20Z")])
-    stream_jobs.run_stream_enrich_job(spark, feed, out, misses, ckpt, "latest")
-    raw = sorted(r["value"] for r in spark.read.parquet(out).collect())
+    stream_jobs.run_stream_enrich_job(spark, feed, out, "latest")
+    raw = sorted(r["value"] for r in read_enriched(spark, out).collect())
     assert raw == ["User Ann sent e1", "User Ann sent e2"]

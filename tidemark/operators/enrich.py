@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import format_message
-from tidemark.operators.tables import DEFAULT_OFFSET_CHUNK, with_effective_time
+from tidemark.operators.tables import DEFAULT_OFFSET_CHUNK, first_by_key, with_effective_time
 
 DEFAULT_SPLIT_ROWS = 2_000_000
 
@@ -165,6 +165,16 @@ def enrich(event_log: DataFrame, versions: DataFrame, tombstones_delete: bool,
     return looked.select(*EVENT_COLS, F.col("match.name").alias("user"), matched.alias("matched"))
 
 
+def enrich_by_mode(events: DataFrame, users: DataFrame, mode: str = "first",
+                   split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Events matched to the users log's first-known ('first') or then current ('latest') names."""
+    if mode == "first":
+        return enrich(events, first_versions(first_by_key(users)), tombstones_delete=False, split_rows=split_rows)
+    if mode == "latest":
+        return enrich(events, latest_versions(users), tombstones_delete=True, split_rows=split_rows)
+    raise ValueError(f"mode must be 'first' or 'latest', not {mode!r}")
+
+
 def enrich_both(event_log: DataFrame, first: DataFrame, latest: DataFrame,
                 split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Events with ``matched_first`` and ``matched_latest`` from one shared pass over the events."""

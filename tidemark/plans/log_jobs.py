@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidemark.functions.text import format_message
 from tidemark.functions.time import utc_day
 from tidemark.operators import enrich as E
 from tidemark.operators import heavy
@@ -96,16 +97,7 @@ def state_stats(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 def _looked_up(spark, root, mode: str, split_rows: int) -> DataFrame:
-    users = _users(spark, root)
-    # The table the events meet stays readable by name (users_first or users_latest).
-    (T.first_by_key(users) if mode == "first" else T.latest_by_key(users)).createOrReplaceTempView(f"users_{mode}")
-    if mode == "first":
-        versions = E.first_versions(T.first_by_key(users))
-        return E.enrich(_events(spark, root), versions, tombstones_delete=False, split_rows=split_rows)
-    if mode == "latest":
-        versions = E.latest_versions(users)
-        return E.enrich(_events(spark, root), versions, tombstones_delete=True, split_rows=split_rows)
-    raise ValueError(f"mode must be 'first' or 'latest', not {mode!r}")
+    return E.enrich_by_mode(_events(spark, root), _users(spark, root), mode, split_rows)
 
 
 def enrich_first_job(spark: SparkSession, root: str,
@@ -144,17 +136,24 @@ def late_user_events(spark: SparkSession, root: str, split_rows: int = E.DEFAULT
 
 
 def run_enrich_job(spark: SparkSession, root: str, out_root: str, mode: str = "first",
-                   split_rows: int = E.DEFAULT_SPLIT_ROWS) -> str:
+                   split_rows: int = E.DEFAULT_SPLIT_ROWS, batch_id: str | None = None) -> str:
     """Run an enrichment job end to end and return the committed batch id.
 
-    The user table is readable as the temp view ``users_<mode>``; publishes
-    matched records atomically to ``<out_root>/output`` and misses to
-    ``<out_root>/misses`` under the same batch id.
+    Written records and misses are published in one batch, so that a rerun after a
+    failure repeats neither; ``read_enriched`` tells them apart. The table that the events
+    met is readable as the temp view ``users_<mode>``.
     """
+    users = _users(spark, root)
+    (T.first_by_key(users) if mode == "first" else T.latest_by_key(users)).createOrReplaceTempView(f"users_{mode}")
     looked = _looked_up(spark, root, mode, split_rows)
-    batch = L.atomic_publish(E.missed_records(looked), f"{out_root}/misses")
-    L.atomic_publish(E.enriched_records(looked), f"{out_root}/output", batch)
-    return batch
+    value = F.when(F.col("matched"), format_message("user", "value")).otherwise(F.col("value"))
+    return L.atomic_publish(looked.withColumn("value", value).select(*E.EVENT_COLS, "matched"), out_root, batch_id)
+
+
+def read_enriched(spark: SparkSession, out_root: str, matched: bool = True) -> DataFrame:
+    """Records written by ``run_enrich_job``, or the events that found no user."""
+    schema = "key string, value string, partition int, offset long, timestamp timestamp, matched boolean"
+    return L.read_published(spark, out_root, schema).where(F.col("matched") == matched).drop("matched")
 
 
 def enrich_after_compaction(spark: SparkSession, root: str,

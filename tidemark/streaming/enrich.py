@@ -1,123 +1,75 @@
-"""Continuous enrichment: both logs as streams, one stored user value per key.
+"""Continuous enrichment: two logs read as streams, each event matched once the users log has passed it.
 
-Users and events are unioned and grouped by key; ``applyInPandasWithState``
-keeps, per key, the user version the next event should meet. Within a
-micro-batch a key's rows are merged in (time, users-before-events, offset)
-order, exactly like the batch as-of join, so stream and batch agree when the
-logs arrive in timestamp order. One key's rows per micro-batch are bounded by
-the trigger's input cap, however hot the key.
+Both logs are first stored as they arrive, micro-batch by micro-batch. A release step then
+matches the stored events that are due with the same as-of join as the batch jobs. So it
+doesn't matter how each log is cut into batches or which of them runs ahead: an event waits
+until the users log has been read past its time, and meets the user current at that time.
 
-State per key: ``seen`` (a version exists), ``name`` (null after a
-tombstone in latest mode), ``max_ts`` (the running maximum of user record
-times, which makes effective times survive restarts), and the newest event
-time with the ids of the events at that time (so a copy of a record that
-arrives in a later batch, at the same time, is dropped; only ties are kept).
+Below ``root``: ``users`` and ``events`` hold the logs as read, ``steps`` what each release
+step has decided, in one commit, and ``checkpoints`` the streams' positions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from tidemark.functions.text import format_message
-from tidemark.streaming.sinks import write_batch
-
-OUTPUT_SCHEMA = "key string, value string, partition int, offset long, ts_us long, user string, matched boolean"
-STATE_SCHEMA = "seen boolean, name string, max_ts long, front_ts long, front_ids array<long>"
+from tidemark.operators.enrich import enrichable_events
+from tidemark.streaming.sinks import consume, read_batches, write_batch
 
+LOOK_UP = Callable[[DataFrame, DataFrame], DataFrame]
+EVENTS = "key string, value string, partition int, offset long, timestamp timestamp"
+# A step's rows: events that matched, found no user or still wait, and one row whose offset is
+# the last batch of events that the step has seen.
+MATCHED, MISSED, WAITING, SEEN = "matched", "missed", "waiting", "seen"
+STEPS = f"{EVENTS}, state string"
 
-def _step(mode: str):
-    import numpy as np
-    import pandas as pd
 
-    def run(key, batches, state):
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seen, name, max_ts, front_ts, front_ids = (state.get if state.exists else (False, None, None, None, None))
-        front = set(front_ids or [])
-        side = pdf["side"].to_numpy()
-        ts = pdf["ts_us"].to_numpy(dtype="int64")
-        off = pdf["offset"].to_numpy(dtype="int64")
-        part = pdf["partition"].to_numpy(dtype="int64")
-        val = pdf["value"].to_numpy(dtype=object)
-        # Repeated records (same side, partition and offset) count once.
-        order = np.lexsort((off, part, side))
-        keep = np.ones(len(order), dtype=bool)
-        keep[1:] = ((side[order][1:] != side[order][:-1]) | (part[order][1:] != part[order][:-1])
-                    | (off[order][1:] != off[order][:-1]))
-        idx = order[keep]
-        users = idx[side[idx] == 0]
-        events = idx[side[idx] == 1]
-        # A repeated event whose first copy came in an earlier batch sits at the newest event time
-        # already processed for the key; those events' ids are kept, so the copy is dropped here.
-        ids = part * (1 << 48) + off
-        if front_ts is not None and len(events):
-            events = events[~((ts[events] == front_ts) & np.isin(ids[events], list(front)))]
-        if len(events):
-            newest = int(ts[events].max())
-            if front_ts is None or newest > front_ts:
-                front_ts, front = newest, set()
-            if newest == front_ts:
-                front |= set(ids[events][ts[events] == newest].tolist())
-        users = users[np.lexsort((part[users], off[users]))]
-        if mode == "latest":
-            t_users = np.maximum.accumulate(ts[users]) if len(users) else ts[users]
-            if max_ts is not None and len(users):
-                t_users = np.maximum(t_users, max_ts)
-            if len(users):
-                max_ts = int(t_users[-1])
-        else:
-            users = users[np.array([isinstance(v, str) for v in val[users]], dtype=bool)] if len(users) else users
-            users = users[:0] if seen else users[:1]
-            t_users = ts[users]
-        rows = np.concatenate([users, events])
-        t = np.concatenate([t_users, ts[events]])
-        is_user = np.concatenate([np.ones(len(users), dtype=bool), np.zeros(len(events), dtype=bool)])
-        # Merge order: time, user records before events, then log position.
-        merged = np.lexsort((part[rows], off[rows], ~is_user, t))
-        rows, is_user = rows[merged], is_user[merged]
-        names = np.array([v if isinstance(v, str) else None for v in val[rows[is_user]]] + [None], dtype=object)
-        # For each event, how many user rows precede it in this batch (0: the stored version applies).
-        before = np.cumsum(is_user)[~is_user]
-        has_batch_version = before > 0
-        event_names = np.where(has_batch_version, names[np.maximum(before - 1, 0)], name)
-        matched = (has_batch_version | bool(seen)) & np.array([n is not None for n in event_names], dtype=bool)
-        if is_user.any():
-            seen, name = True, names[int(is_user.sum()) - 1]
-        state.update((bool(seen), name, max_ts, front_ts, sorted(front) if front else None))
-        ev = rows[~is_user]
-        yield pd.DataFrame({"key": pdf["key"].to_numpy(dtype=object)[ev], "value": val[ev],
-                            "partition": part[ev].astype("int32"), "offset": off[ev], "ts_us": ts[ev],
-                            "user": np.where(matched, event_names, None), "matched": matched})
+def run_enrichment(users: DataFrame, events: DataFrame, root: str, look_up: LOOK_UP, complete: bool = True) -> None:
+    """Read what both streams have, then match the events that are due; call it again to go on.
 
-    return run
+    ``look_up(events, users)`` gives the events with ``user`` and ``matched``. With ``complete``
+    the logs have been read to an agreed end and no event waits; without it, events at or after
+    the newest user record wait for a later run.
+    """
+    consume(users, f"{root}/users", f"{root}/checkpoints/users")
+    consume(enrichable_events(events), f"{root}/events", f"{root}/checkpoints/events")
+    release(users.sparkSession, root, users.schema, look_up, complete)
 
 
-def enrich_stream(users: DataFrame, events: DataFrame, mode: str = "first") -> DataFrame:
-    """Streaming enrichment of events: key, value, partition, offset, timestamp, user, matched."""
-    if mode not in ("first", "latest"):
-        raise ValueError(f"mode must be 'first' or 'latest', not {mode!r}")
-    u = users.where(F.col("key").isNotNull()).select(
-        "key", "value", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), F.lit(0).alias("side"))
-    e = events.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-        "key", "value", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"), F.lit(1).alias("side"))
-    out = (u.unionByName(e).groupBy("key")
-           .applyInPandasWithState(_step(mode), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                   GroupStateTimeout.NoTimeout))
-    return out.select("key", "value", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"),
-                      "user", "matched")
+def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up: LOOK_UP, complete: bool) -> None:
+    """Decide the events that are due, as one committed step; a step that fails is simply repeated."""
+    steps = read_batches(spark, f"{root}/steps", STEPS)
+    last = steps.agg(F.max("batch")).first()[0]
+    previous = steps.where(F.col("batch") == F.lit(-1 if last is None else last))
+    seen = previous.where(F.col("state") == SEEN).agg(F.max("offset")).first()[0]
+    fresh = read_batches(spark, f"{root}/events", EVENTS).where(F.col("batch") > F.lit(-1 if seen is None else seen))
+    newest, low, high = fresh.agg(F.max("batch"), F.min("offset"), F.max("offset")).first()
+    # A copy of a record may arrive after the record was decided. Only offsets in reach are compared.
+    decided = (steps.where(F.col("offset").between(low, high) & (F.col("state") != SEEN))
+               .select("partition", "offset"))
+    columns = [x.split()[0] for x in EVENTS.split(", ")]
+    open_events = (fresh.join(decided, ["partition", "offset"], "left_anti").select(columns)
+                   .union(previous.where(F.col("state") == WAITING).select(columns)))
+    users = read_batches(spark, f"{root}/users", users_schema).drop("batch")
+    read_to = users.agg(F.max("timestamp")).first()[0]
+    due = F.lit(True) if complete else F.coalesce(F.col("timestamp") < F.lit(read_to), F.lit(False))
+    value = F.when(F.col("matched"), format_message(F.col("user"), F.col("value"))).otherwise(F.col("value"))
+    state = F.when(F.col("matched"), MATCHED).otherwise(MISSED)
+    looked = look_up(open_events.where(due), users).withColumn("state", state).withColumn("value", value)
+    mark = spark.range(1).select(
+        *(F.lit(newest if newest is not None else seen).alias(c) if c == "offset" else F.lit(None).alias(c)
+          for c in columns), F.lit(SEEN).alias("state"))
+    rows = (looked.select(*columns, "state").union(open_events.where(~due).withColumn("state", F.lit(WAITING)))
+            .union(mark))
+    write_batch(rows.select(*(F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(STEPS))), f"{root}/steps",
+                0 if last is None else last + 1)
 
 
-def enrichment_writer(output_root: str, misses_root: str):
-    """foreachBatch: matched records to the output log, misses to their own folder, per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Two writes from one batch: keep the stateful step from running twice.
-        batch = batch.persist()
-        matched = batch.where("matched").select("key", format_message(F.col("user"), F.col("value")).alias("value"),
-                                                "partition", "offset", "timestamp")
-        missed = batch.where(~F.col("matched")).select("key", "value", "partition", "offset", "timestamp")
-        write_batch(matched, output_root, batch_id)
-        write_batch(missed, misses_root, batch_id)
-        batch.unpersist()
-    return write
+def read_enriched(spark: SparkSession, root: str, state: str = MATCHED) -> DataFrame:
+    """Events decided so far: the written records, or with MISSED those that found no user."""
+    return read_batches(spark, f"{root}/steps", STEPS).where(F.col("state") == state).drop("batch", "state")
