@@ -37,10 +37,10 @@ def test_failed_batch_stays_invisible(spark, scratch):
 
 
 def test_capture_runs_advance_the_position(spark, sf001, scratch):
-    log_root, pos_root = f"{scratch}/log", f"{scratch}/pos"
-    first = capture_jobs.run_capture_users_job(spark, sf001, log_root, pos_root, schema_id=1)
+    log_root = f"{scratch}/log"
+    first = capture_jobs.run_capture_users_job(spark, sf001, log_root, schema_id=1)
     assert first is not None
-    again = capture_jobs.run_capture_users_job(spark, sf001, log_root, pos_root, schema_id=1)
+    again = capture_jobs.run_capture_users_job(spark, sf001, log_root, schema_id=1)
     assert again is None
     rows = pd.read_parquet(f"{sf001}/user_rows.parquet")
     published = L.read_published(spark, log_root, "key string, value binary, topic string, timestamp timestamp")

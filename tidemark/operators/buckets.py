@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_day
 from tidemark.operators.ranking import top_k
 
 DOC_FIELDS = ("_id", "_index", "time", "status")
@@ -240,3 +241,23 @@ def status_transitions(docs: DataFrame, bucket_hours: int = 24) -> DataFrame:
              .select(F.coalesce("_prev", "_carry").alias("from_status"), F.col("st").alias("to_status"))
              .where(F.col("from_status").isNotNull()))
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def parcel_status_by_day(docs: DataFrame) -> DataFrame:
+    """How many parcels stand in each status at the end of each day that has an event.
+
+    A parcel keeps its status until the day of its next event, so it adds one to its status on
+    the day it gets it and takes one away on the day it gets another. Running sums of these
+    changes, one row for each status and day, give the counts.
+    """
+    timed = docs.where(F.col("id").isNotNull() & F.col("time").isNotNull()).withColumn("day", utc_day(F.col("time")))
+    ends = timed.groupBy("id", "day").agg(F.min_by(F.struct("status"), latest_first_key()).alias("last"))
+    following = Window.partitionBy("id").orderBy("day")
+    spans = ends.select("day", "last.status", F.lead("day").over(following).alias("until"))
+    changes = (spans.select("day", "status", F.lit(1).alias("n"))
+               .union(spans.where("until is not null").select("until", "status", F.lit(-1))))
+    days = timed.select(F.collect_set("day"))  # calendar days, however many documents there are
+    grid = changes.select("status").distinct().select(F.explode(days.scalar()).alias("day"), "status", F.lit(0))
+    so_far = Window.partitionBy("status").orderBy("day")
+    return (changes.union(grid).groupBy("day", "status").agg(F.sum("n").alias("n"))
+            .select("day", "status", F.sum("n").over(so_far).alias("parcels")).where("parcels > 0"))

@@ -27,12 +27,19 @@ def shard_stats(docs: DataFrame) -> DataFrame:
 def as_json_documents(docs: DataFrame, index: Column | str, id_col: str = "_id") -> DataFrame:
     """Any document set as (_index, _id, _source): the other fields as one JSON object, times in UTC."""
     fields = [c for c in docs.columns if c not in (id_col, "_index", "_source", "_score")]
+    finer = [F.unix_micros(f.name) % 1000 != 0 for f in docs.schema if f.name in fields
+             and isinstance(f.dataType, T.TimestampType)]
+
+    def source(fraction: str) -> Column:
+        return F.to_json(F.struct(*fields), {"timeZone": "UTC", "timestampFormat": f"yyyy-MM-dd'T'HH:mm:ss.{fraction}XXX"})
+
+    # Times have milliseconds, or microseconds in documents that need them.
+    whole = F.when(F.array_contains(F.array(*finer), True), source("SSSSSS")).otherwise(source("SSS")) if finer \
+        else source("SSS")
     idx = F.col(index) if isinstance(index, str) and index in docs.columns else \
         (index if isinstance(index, Column) else F.lit(index))
     return docs.select(idx.cast("string").alias("_index"), F.col(id_col).cast("string").alias("_id"),
-                       F.to_json(F.struct(*[F.col(c) for c in fields]),
-                                 {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"})
-                       .alias("_source"))
+                       whole.alias("_source"))
 
 
 def search_all(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -89,8 +96,7 @@ def _json_type(var: Column, raw: Column) -> Column:
             .when(raw.rlike(r"^-?[0-9]+$"), "integer").otherwise("number"))
 
 
-def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | None = None,
-                    max_depth: int = 64) -> DataFrame:
+def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | None = None) -> DataFrame:
     """Field paths and JSON value types found in JSON object bodies, with how many bodies hold each.
 
     Each nesting level is one distributed step: the objects of the level are
@@ -105,11 +111,11 @@ def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | Non
              .where(is_json_object(F.col("_text")))
              .select("_doc", F.lit("").alias("_prefix"), "_text"))
     found = None
-    for _ in range(max_depth):
-        pairs = (level.select("_doc", "_prefix",
-                              F.explode(F.expr("try_variant_get(try_parse_json(_text), '$', 'map<string,variant>')"))
-                              .alias("_k", "_v"),
-                              F.from_json("_text", "map<string,string>").alias("_raw"))
+    while True:
+        # Both readings of a body are made before its keys become rows, once for each body.
+        parsed = level.select("_doc", "_prefix", F.from_json("_text", "map<string,string>").alias("_raw"),
+                              F.expr("try_variant_get(try_parse_json(_text), '$', 'map<string,variant>')").alias("_map"))
+        pairs = (parsed.select("_doc", "_prefix", "_raw", F.explode("_map").alias("_k", "_v"))
                  .select("_doc", F.concat("_prefix", "_k").alias("path"),
                          F.col("_raw")[F.col("_k")].alias("_rawv"), "_v"))
         typed = pairs.select("_doc", "path", _json_type(F.col("_v"), F.col("_rawv")).alias("json_type"), "_rawv")

@@ -26,7 +26,7 @@ from tidemark.operators.ranking import top_k
 K1 = 1.2
 B = 0.75
 
-_PREFIX_ONLY = re.compile(r"^([A-Za-z0-9 _-]*)\.\*$")
+_PREFIX_ONLY = re.compile(r"([A-Za-z0-9 _-]*)\.\*")
 
 
 def _idf(n_docs: Column, n_term: Column) -> Column:
@@ -103,7 +103,7 @@ def regexp_clause(field: str, pattern: str) -> tuple[Column, Column]:
 
     A literal followed by '.*' becomes a prefix test, which Parquet can skip on.
     """
-    m = _PREFIX_ONLY.match(pattern)
+    m = _PREFIX_ONLY.fullmatch(pattern)
     if m:
         pred = F.coalesce(F.col(field).startswith(m.group(1)), F.lit(False))
     else:

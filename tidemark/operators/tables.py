@@ -136,35 +136,33 @@ def users_as_of(log: DataFrame, at, chunk: int = DEFAULT_OFFSET_CHUNK) -> DataFr
 
 
 def custom_reduce(log: DataFrame, reducer: Callable[[Column, Column], Column],
-                  value_type: str = "string", chunk: int = DEFAULT_OFFSET_CHUNK,
-                  skip_null_values: bool = True) -> DataFrame:
-    """Fold each key's values in log order with ``reducer(acc, next)``, starting from the first.
-
-    ``reducer`` is a Column function, so the fold runs inside Spark's
-    higher-order ``aggregate``. It must be associative (like string
-    concatenation, max, or keep-first/keep-last): each (key, offset chunk) is
-    folded in order first, then the chunk results are folded in chunk order,
-    which keeps one task's input per key bounded by ``chunk`` offsets.
-    Columns: key, value, records.
+                  value_type: str = "string", combine: Callable[[Column, Column], Column] | None = None,
+                  chunk: int = DEFAULT_OFFSET_CHUNK, skip_null_values: bool = True) -> DataFrame:
+    """Fold each key's values strictly in log order with ``reducer(acc, next)``, starting from the first.
+
+    ``reducer`` is a Column function, so the fold runs inside Spark's higher-order ``aggregate``.
+    Any reducer will do, but as each step needs the one before, all values of a key meet in one
+    task. ``combine(earlier, later)``, which joins the results of two stretches of a key's log,
+    lifts that: each stretch of ``chunk`` offsets is folded by itself and then combined in order.
+    An associative reducer is its own ``combine``. Columns: key, value, records.
     """
     src = log.where(F.col("key").isNotNull())
     if skip_null_values:
         src = src.where(F.col("value").isNotNull())
     src = src.dropDuplicates(["partition", "offset"])
 
-    def fold(items: Column) -> Column:
+    def fold(items: Column, step: Callable[[Column, Column], Column]) -> Column:
         ordered = F.array_sort(items)
         head = F.element_at(ordered, 1)["v"]
         rest = F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0)))
-        return F.aggregate(rest, head.cast(value_type), lambda acc, x: reducer(acc, x["v"]).cast(value_type))
+        return F.aggregate(rest, head.cast(value_type), lambda acc, x: step(acc, x["v"]).cast(value_type))
 
-    per_chunk = (src.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk)))
-                 .groupBy("key", "_chunk")
-                 .agg(fold(F.collect_list(F.struct(F.col("offset").alias("o"),
-                                                   F.col("partition").alias("p"),
-                                                   F.col("value").alias("v")))).alias("_part"),
+    stretch = F.floor(F.col("offset") / F.lit(chunk)) if combine else F.lit(0)
+    per_chunk = (src.withColumn("_chunk", stretch).groupBy("key", "_chunk")
+                 .agg(fold(F.collect_list(F.struct(F.col("offset").alias("o"), F.col("partition").alias("p"),
+                                                   F.col("value").alias("v"))), reducer).alias("_part"),
                       F.count(F.lit(1)).alias("_n")))
     return (per_chunk.groupBy("key")
-            .agg(fold(F.collect_list(F.struct(F.col("_chunk").alias("o"),
-                                              F.col("_part").alias("v")))).alias("value"),
+            .agg(fold(F.collect_list(F.struct(F.col("_chunk").alias("o"), F.col("_part").alias("v"))),
+                      combine or reducer).alias("value"),
                  F.sum("_n").alias("records")))

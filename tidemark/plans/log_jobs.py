@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidemark.functions.text import format_message
-from tidemark.functions.time import utc_day
+from tidemark.functions.time import MICROS_PER_DAY, utc_day
 from tidemark.operators import enrich as E
 from tidemark.operators import heavy
 from tidemark.operators import tables as T
@@ -70,13 +70,17 @@ def user_name_history(spark: SparkSession, root: str) -> DataFrame:
     return T.version_history(_users(spark, root))
 
 
-def custom_reduce(spark: SparkSession, root: str, reducer=None) -> DataFrame:
+def custom_reduce(spark: SparkSession, root: str, reducer=None, combine=None) -> DataFrame:
     """Fold each user's names in log order with a reducer; by default the old value wins (keep-first).
 
-    Pass any associative ``reducer(acc, next)`` Column function, for example
-    ``lambda acc, x: F.concat(acc, F.lit(" > "), x)`` for a name history.
+    Pass any ``reducer(acc, next)`` Column function, for example
+    ``lambda acc, x: F.concat(acc, F.lit(" > "), x)`` for a name history. If it is
+    associative, pass it as ``combine`` too, so that a busy user's log is split.
     """
-    return T.custom_reduce(_users(spark, root), reducer or (lambda acc, x: acc))
+    def keep_first(acc, x):
+        return acc
+
+    return T.custom_reduce(_users(spark, root), reducer or keep_first, combine=combine if reducer else keep_first)
 
 
 def state_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -206,6 +210,32 @@ def user_activity_with_name(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(names, "key", "left").select("key", "events", "current_name")
 
 
+def events_per_user_day(spark: SparkSession, root: str) -> DataFrame:
+    """Events per user key and UTC day, with the last name the user had on that day.
+
+    The name is null if the key had no user at any instant of the day.
+    """
+    events = L.distinct_records(_events(spark, root).where("key is not null and value is not null")
+                                .select("key", "topic", "partition", "offset", "timestamp"))
+    counts = events.groupBy("key", utc_day(F.col("timestamp")).alias("day")).agg(F.count("*").alias("events"))
+    # A version was seen if it lasted at all. The last one with a name before the day's end counts,
+    # unless it had ended before the day began.
+    seen = (T.version_history(_users(spark, root))
+            .where("value is not null and (valid_to is null or valid_to > valid_from)")
+            .select("key", F.col("valid_from").alias("eff"),
+                    F.struct("offset", F.lit(0).alias("partition")).alias("vord"),
+                    F.struct(F.col("value").alias("name"), "valid_to").alias("ver")))
+    start = F.unix_date("day").cast("long") * MICROS_PER_DAY
+    days = counts.select("key", F.lit("").alias("value"), F.lit(0).alias("partition"),
+                         F.unix_date("day").cast("long").alias("offset"),
+                         F.timestamp_micros(start + (MICROS_PER_DAY - 1)).alias("timestamp"))
+    lasted = F.col("match.valid_to").isNull() | (
+        F.unix_micros("match.valid_to") > F.col("offset") * MICROS_PER_DAY)
+    names = E.as_of_lookup(days, seen).select(
+        "key", F.date_from_unix_date(F.col("offset").cast("int")).alias("day"), F.when(lasted, F.col("match.name")).alias("name"))
+    return counts.join(names, ["key", "day"]).select("key", "day", "events", "name")
+
+
 def first_vs_latest_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Users whose first-known name differs from the current one (or who were deleted)."""
     users = _users(spark, root)
@@ -259,6 +289,24 @@ def read_committed(spark: SparkSession, root: str) -> DataFrame:
             .select("key", "value", "topic", "partition", "offset", "timestamp", "txn_id"))
 
 
+def republish_aborted_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """The last change of each user whose last change was lost in an aborted transaction.
+
+    Once the rows are published and committed, committed readers see each user's last intended
+    name; a null value publishes a delete.
+    """
+    last = (L.distinct_records(_users(spark, root)).where("key is not null").groupBy("key")
+            .agg(F.max_by(F.struct("value", "txn_id"), F.struct("offset", "partition")).alias("r")).select("key", "r.*"))
+    aborted = read(spark, root, "txn_markers").where("outcome = 'ABORT'").select("txn_id").distinct()
+    return (last.where("txn_id is not null").join(aborted, "txn_id")
+            .select("key", "value", F.lit("users").alias("topic"), F.col("txn_id").alias("aborted_txn_id")))
+
+
+def run_republish_aborted_users_job(spark: SparkSession, root: str, log_root: str) -> str:
+    """Publish the lost changes as one batch, all or nothing; returns its id."""
+    return L.atomic_publish(republish_aborted_users_job(spark, root), log_root)
+
+
 def transaction_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Transactions and records of the users log by outcome: COMMIT, ABORT, OPEN, NONE."""
     users = L.distinct_records(_users(spark, root).select("topic", "partition", "offset", "txn_id"))
@@ -339,15 +387,6 @@ def run_snapshot_consumer_job(spark: SparkSession, root: str, out_root: str,
     return batch
 
 
-def snapshot_consumer_positions(spark: SparkSession, root: str, group_id: str = "name-consumer") -> DataFrame:
-    """The positions the snapshot consumer commits after its batch (greatest consumed offset + 1)."""
-    users = L.distinct_records(_users(spark, root))
-    visible = L.committed_records(users, read(spark, root, "txn_markers"))
-    consumed = L.records_after_positions(visible, read(spark, root, "consumer_positions"), "users", group_id)
-    return L.next_positions(consumed).select(F.lit(group_id).alias("group_id"), F.lit("users").alias("topic"),
-                                             "partition", "next_offset")
-
-
 # ---------------------------------------------------------------- hot keys
 
 def top_event_keys(spark: SparkSession, root: str, size: int = 10) -> DataFrame:

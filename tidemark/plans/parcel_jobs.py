@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import buckets as B
 from tidemark.operators import datasets as D
-from tidemark.operators import heavy
-from tidemark.operators.ranking import top_k
 from tidemark.plans.tables import read
+from tidemark.sources.logs import atomic_publish
 
 
 def _docs(spark, root) -> DataFrame:
@@ -105,23 +104,36 @@ def shard_stats(spark: SparkSession, root: str) -> DataFrame:
     return D.shard_stats(_docs(spark, root))
 
 
-def approx_top_parcels(spark: SparkSession, root: str, size: int = 20, counters: int = 10_000) -> DataFrame:
-    """Top parcels by document count from bounded per-task summaries, recounted exactly.
+def approx_top_parcels(spark: SparkSession, root: str, size: int = 20) -> DataFrame:
+    """Top parcels by document count, for callers that would accept an error of 2%.
 
-    Per-task Misra-Gries summaries (``counters`` each) give every parcel an
-    estimate at most N/(counters+1) below its count. Parcels whose estimate
-    reaches the size-th estimate minus that bound are candidates: no parcel of
-    the true top ``size`` can be missed. Candidates are then counted exactly.
+    The counts are exact. Where many parcels have nearly the same count, a summary of bounded
+    size can't keep any promise on who belongs to the top; a count with partial sums sends one
+    row for each parcel and task, which costs less than a summary and a recount.
     """
-    docs = _docs(spark, root).where(F.col("id").isNotNull())
-    summary = heavy.misra_gries(docs, "id", counters)
-    slack = F.col("rows") / F.lit(counters + 1)
-    kth = summary.orderBy(F.desc("count"), F.asc("key")).limit(size).select(F.min("count"))
-    candidates = (summary.where(F.col("count") >= kth.scalar() - slack)
-                  .select(F.col("key").alias("id")))
-    exact = (docs.join(candidates, "id", "left_semi")
-             .groupBy("id").agg(F.count(F.lit(1)).alias("doc_count")))
-    return top_k(exact, [("doc_count", False), ("id", True)], size).select("id", "doc_count", "rank")
+    return B.terms_by_count(_docs(spark, root), "id", size).withColumnRenamed("term", "id")
+
+
+def parcel_status_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels in each status at the end of each UTC day on which any parcel had an event."""
+    return B.parcel_status_by_day(_docs(spark, root))
+
+
+def reindex_parcels_job(spark: SparkSession, root: str) -> DataFrame:
+    """The parcel dataset with uniform statuses and one document for each event.
+
+    Statuses lose the spaces at both ends and have a-z in capitals. Documents with equal id,
+    time and status are one event, which keeps the smallest _id and that document's generation.
+    """
+    upper = F.translate(F.trim("status"), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return (_docs(spark, root).withColumn("status", upper).groupBy("id", "time", "status")
+            .agg(F.min("_id").alias("_id"), F.min_by("_index", "_id").alias("_index"))
+            .select("_id", "_index", "id", "time", "status"))
+
+
+def run_reindex_parcels_job(spark: SparkSession, root: str, dataset_root: str) -> str:
+    """Publish the cleaned dataset as one version, which readers see only once it is complete; returns its id."""
+    return atomic_publish(reindex_parcels_job(spark, root), dataset_root, partition_by=["_index"])
 
 
 def match_all(spark: SparkSession, root: str, dataset: str = "parcels") -> DataFrame:

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 RECORD_ID = ("topic", "partition", "offset")
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch scan of a log stored as Parquet, from its earliest offset."""
-    return spark.read.parquet(path)
-
-
 def read_kafka_log(spark: SparkSession, servers: str, topic: str,
                    starting_offsets: str = "earliest") -> DataFrame:
     """Batch scan of a Kafka topic with string keys and values.
@@ -38,11 +33,6 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str,
                       "topic", "partition", "offset", "timestamp")
 
 
-def stream_log(spark: SparkSession, path: str, schema, files_per_trigger: int = 64) -> DataFrame:
-    """A log folder read as a stream: new files are picked up in arrival order, a bounded number per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-
-
 def stream_kafka_log(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka topic read as a stream with string keys and values (needs the spark-sql-kafka package).
@@ -178,7 +168,8 @@ def publish(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def atomic_publish(rows: DataFrame, log_root: str, batch_id: str | None = None) -> str:
+def atomic_publish(rows: DataFrame, log_root: str, batch_id: str | None = None,
+                   partition_by: list[str] | None = None) -> str:
     """Publish a whole batch, or none of it, into ``log_root``.
 
     The batch is written to its own ``batch=<id>`` folder. Spark's job commit
@@ -187,7 +178,7 @@ def atomic_publish(rows: DataFrame, log_root: str, batch_id: str | None = None)
     no ``_SUCCESS`` and is never read. Returns the batch id.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    rows.write.mode("errorifexists").parquet(f"{log_root}/batch={batch_id}")
+    rows.write.mode("errorifexists").partitionBy(partition_by or []).parquet(f"{log_root}/batch={batch_id}")
     return batch_id
 
 
