@@ -341,9 +341,16 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
              .select("group_id", F.explode(partition_list.scalar()).alias("_p"))
              .select("group_id", "_p.*")
              .join(positions, ["group_id", "topic", "partition"], "left"))
-    behind = (records.join(F.broadcast(positions), ["topic", "partition"])
-              .where(F.col("offset") >= F.col("next_offset"))
-              .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_behind")))
+    # Each record is placed once between the sorted positions of its partition, however many
+    # groups there are; a group is behind by all records placed at its position or later.
+    cuts = positions.groupBy("topic", "partition").agg(F.array_sort(F.collect_set("next_offset")).alias("_cuts"))
+    placed = (records.join(F.broadcast(cuts), ["topic", "partition"])
+              .select("topic", "partition", F.size(F.filter("_cuts", lambda c: c <= F.col("offset"))).alias("_place"))
+              .groupBy("topic", "partition", "_place").agg(F.count(F.lit(1)).alias("_n")))
+    behind = (positions.join(cuts, ["topic", "partition"])
+              .select("group_id", "topic", "partition", F.array_position("_cuts", F.col("next_offset")).alias("_from"))
+              .join(placed, ["topic", "partition"]).where(F.col("_place") >= F.col("_from"))
+              .groupBy("group_id", "topic", "partition").agg(F.sum("_n").alias("_behind")))
     totals = records.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_all"))
     lag_offsets = F.greatest(F.col("end_offset") - F.coalesce("next_offset", "_first"), F.lit(0))
     return (pairs.join(behind, ["group_id", "topic", "partition"], "left")

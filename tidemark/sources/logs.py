@@ -157,8 +157,8 @@ def partition_by_key(log: DataFrame, n: int) -> DataFrame:
 
 
 def write_partitioned(log: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a log with one folder per partition number, each sorted by its new offsets."""
-    (log.repartition("partition")
+    """Write a log with one folder per partition number, as files that follow each other by offset."""
+    (log.repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
      .write.mode(mode).partitionBy("partition").parquet(path))
 
