@@ -132,3 +132,64 @@ def test_any_reducer_folds_in_log_order(spark, combine):
 def test_generation_names_of_any_length(spark):
     names = spark.createDataFrame([(7,), (1_000_000,)], "n long").select(generation_name("parcels", F.col("n")).alias("n"))
     assert rows_of(names, "n") == [("parcels-000007",), ("parcels-1000000",)]
+
+
+@pytest.fixture()
+def parcels(spark, scratch):
+    """Parcel a has two documents at its latest time, b a null time, c an earlier delivery."""
+    rows = [("d1", "g1", "a", at("01-01T00:00"), "READY"), ("d2", "g1", "a", at("01-02T00:00"), "DELIVERED"),
+            ("d3", "g2", "a", at("01-02T00:00"), "ON_HOLD"), ("d4", "g1", "b", at("01-03T00:00"), "DELIVERED"),
+            ("d0", "g2", "b", None, "READY"), ("d6", "g1", "c", at("01-01T00:00"), "DELIVERED"),
+            ("d7", "g2", "c", at("01-04T00:00"), " DELIVERED"), ("d8", "g2", None, at("01-05T00:00"), "DELIVERED")]
+    save(spark, scratch, "parcel_docs", rows, "_id string, _index string, id string, time timestamp, status string")
+    return scratch
+
+
+def test_time_buckets_of_parcels(spark, parcels):
+    def found(job, *columns, **parameters):
+        day = F.dayofmonth("time").alias("day")
+        df = getattr(parcel_jobs, job)(spark, parcels, **parameters)
+        return rows_of(df.select("*", day) if "time" in df.columns else df, *columns)
+
+    assert found("nested_terms_by_key", "id", "day", "doc_count") == [("a", 2, 2), ("b", 3, 1), ("c", 4, 1)]
+    assert found("nested_terms_by_key", "id", "day", "doc_count", parent_size=1, size=5) == [("a", 1, 1), ("a", 2, 2)]
+    assert found("filter_bucket", "id", "day", "doc_count", "hit_count") == [("a", 2, 2, 1), ("b", 3, 1, 1), ("c", 4, 1, 0)]
+    assert found("select_by_doc_count", "id", "day", "hit_count") == [("a", 2, 1), ("b", 3, 1)]
+    assert found("select_by_bucket_count", "id", "doc_count", "surviving") == [("a", 3, 1), ("b", 2, 1)]
+    assert found("top_hits_sorted", "id", "rank", "_id", size=2) == [
+        ("a", 1, "d2"), ("a", 2, "d3"), ("b", 1, "d4"), ("b", 2, "d0"), ("c", 1, "d7"), ("c", 2, "d6")]
+    assert found("top_hits_unsorted", "id", "rank", "_id") == [("a", 1, "d1"), ("b", 1, "d0"), ("c", 1, "d6")]
+
+
+def test_transactions_and_committed_records(spark, scratch):
+    users = [("a", "1", 0, 1), ("a", "2", 1, 2), ("b", "3", 2, 3), ("b", "4", 3, None), ("c", "5", 4, 1)]
+    save(spark, scratch, "user_log", [(k, v, "users", 0, o, at("01-01T00:00"), x) for k, v, o, x in [*users, users[0]]],
+         f"{LOG}, txn_id long")
+    save(spark, scratch, "txn_markers", [(1, "COMMIT"), (2, "ABORT"), (9, "ABORT")], "txn_id long, outcome string")
+    assert rows_of(log_jobs.read_committed(spark, scratch), "key", "value") == [("a", "1"), ("b", "4"), ("c", "5")]
+    assert rows_of(log_jobs.transaction_outcome_summary(spark, scratch), "state", "transactions", "records") == [
+        ("ABORT", 1, 1), ("COMMIT", 1, 2), ("NONE", 0, 1), ("OPEN", 1, 1)]
+
+
+def test_lag_of_each_group(spark, scratch):
+    rows = [("k", "v", "events", 0, o, at("01-01T00:00")) for o in (3, 5, 5, 8, 9)]
+    save(spark, scratch, "event_log", rows, LOG)
+    save(spark, scratch, "user_log", [("k", "v", "users", 1, 4, at("01-01T00:00"))], LOG)
+    save(spark, scratch, "consumer_positions", [("g", "events", 0, 5), ("h", "events", 0, 20), ("i", "events", 0, 9)],
+         "group_id string, topic string, partition int, next_offset long")
+    found = log_jobs.consumer_lag(spark, scratch)
+    assert rows_of(found, "group_id", "topic", "next_offset", "end_offset", "lag_offsets", "lag_records") == [
+        ("g", "events", 5, 10, 5, 3), ("g", "users", None, 5, 1, 1), ("h", "events", 20, 10, 0, 0),
+        ("h", "users", None, 5, 1, 1), ("i", "events", 9, 10, 1, 1), ("i", "users", None, 5, 1, 1)]
+
+
+def test_daily_misses_of_both_tables(spark, scratch):
+    save(spark, scratch, "user_log", [("a", "Ann", "users", 0, 0, at("01-01T10:00")),
+                                      ("a", None, "users", 0, 1, at("01-02T10:00"))], LOG)
+    events = [("a", "e", "01-01T09:00"), ("a", "e", "01-01T10:00"), ("a", "e", "01-02T11:00"), ("b", "e", "01-02T00:00"),
+              (None, "e", "01-02T00:00"), ("a", None, "01-02T00:00")]
+    rows = [(k, v, "events", 0, i, at(t)) for i, (k, v, t) in enumerate(events)]
+    save(spark, scratch, "event_log", [*rows, rows[1]], LOG)
+    found = log_jobs.enrichment_miss_summary(spark, scratch).withColumn("day", F.dayofmonth("day"))
+    assert rows_of(found, "mode", "day", "events", "matched", "missed", "dropped") == [
+        ("first", 1, 2, 1, 1, 0), ("first", 2, 2, 1, 1, 2), ("latest", 1, 2, 1, 1, 0), ("latest", 2, 2, 0, 2, 2)]
