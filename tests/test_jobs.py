@@ -137,7 +137,8 @@ def test_changed_rows_window(spark):
 
 
 def test_index_job_writes_generations(spark, sf001, scratch):
-    capture_jobs.run_index_parcels_job(spark, sf001, f"{scratch}/parcels", f"{scratch}/rejected")
+    for _ in range(2):  # a rerun adds nothing
+        capture_jobs.run_index_parcels_job(spark, sf001, f"{scratch}/parcels", f"{scratch}/rejected")
     folders = sorted(p for p in os.listdir(f"{scratch}/parcels") if p.startswith("_index="))
     replay = capture_jobs.index_parcels_job(spark, sf001).select("_index").distinct().collect()
     assert {f"_index={r['_index']}" for r in replay} <= set(folders)
