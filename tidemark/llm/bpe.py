@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ BLOCK = 256
 # Texts are encoded together until they have this many characters.
 BATCH_CHARS = 1 << 20
 # A task forgets its pieces when it has seen this many different ones.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 ENCODED = "ids binary, pieces binary"
 
 
@@ -117,7 +118,7 @@ def load(spark: SparkSession, ranks: str) -> Broadcast:
         return spark.sparkContext.broadcast((lines.read(), character_classes().tobytes()))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _vocabulary(lines: bytes, kinds: bytes) -> Vocabulary:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
@@ -187,11 +188,6 @@ class Pieces(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
-def _pieces(lines: bytes, kinds: bytes) -> Pieces:
-    return Pieces(_vocabulary(lines, kinds).ranks)
-
-
 def encode_texts(texts: list[str], kinds: np.ndarray, known: Pieces) -> list[tuple[bytes, bytes]]:
     """(ids, pieces) of each text; see ``encoded``."""
     line = "\0".join((*texts, ""))
@@ -207,6 +203,20 @@ def encode_texts(texts: list[str], kinds: np.ndarray, known: Pieces) -> list[tup
     return out
 
 
+def _encoded_parts(texts: pa.Array, kinds: np.ndarray, known: Pieces) -> Iterator[pa.Array]:
+    """The encoded texts, in parts of about ``BATCH_CHARS`` characters."""
+    waiting: list[str] = []
+    chars = 0
+    for i, value in enumerate(texts, 1):
+        waiting.append(value.as_py() or "")
+        chars += len(waiting[-1]) + 1
+        if chars >= BATCH_CHARS or i == len(texts):
+            ids, pieces = zip(*encode_texts(waiting, kinds, known))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(pieces, pa.binary())],
+                                             ["ids", "pieces"])
+            waiting, chars = [], 0
+
+
 def encoded(text: Column, vocabulary: Broadcast) -> Column:
     """Struct (ids, pieces) of each whole text.
 
@@ -216,21 +226,12 @@ def encoded(text: Column, vocabulary: Broadcast) -> Column:
     """
 
     @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
-        kinds, known = _vocabulary(*vocabulary.value).kinds, _pieces(*vocabulary.value)
-        out: list[tuple[bytes, bytes]] = []
-        waiting: list[str] = []
-        chars = 0
-        for value in texts:
-            waiting.append(value.as_py() or "")
-            chars += len(waiting[-1]) + 1
-            if chars >= BATCH_CHARS:
-                out += encode_texts(waiting, kinds, known)
-                waiting, chars = [], 0
-        if waiting:
-            out += encode_texts(waiting, kinds, known)
-        ids, pieces = zip(*out) if out else ((), ())
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(pieces, pa.binary())], ["ids", "pieces"])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Known pieces last for a task: an idle worker process holds no memory for them.
+        ranks, _, kinds = _vocabulary(*vocabulary.value)
+        known = Pieces(ranks)
+        for texts in batches:
+            yield from _encoded_parts(texts, kinds, known)
 
     return encode(text)
 
