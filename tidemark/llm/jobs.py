@@ -24,10 +24,18 @@ NEIGHBOURS = 5
 # One vector in this many is a query.
 QUERY_STEP = 50
 LEAST_COSINE = 0.98
+BATCH_BYTES = "4m"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes at a time, so that the memory of a task doesn't depend on how long
+    texts are. The setting stays for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
