@@ -59,6 +59,13 @@ def test_main_text_with_and_without_an_article_element(spark):
         *(f"Title & {i} First bold line {i} Café au lait {i}" for i in range(8)), "", "", "plain text", "deep"]
 
 
+def test_template_does_not_grow_with_the_pages(spark):
+    """Made-up pages, each with an element id and a class that no other has."""
+    rows = [(1, f'<p>Same<h2 id="a{i}" class="b{i}">Title {i}</h2><p>Text {i}') for i in range(200)]
+    found = extraction.templates(spark.createDataFrame(rows, "host long, html string"), F.col("host"), F.col("html")).collect()
+    assert [len(r.template) for r in found] == [1]
+
+
 def test_wrapper_has_optional_and_repeated_elements():
     pages = ["<ul><li>a<li>b</ul><p>x", "<ul><li>a</ul><h2>new</h2><p>y", "<dl><dt>1<dd>2<dt>3<dd>4</dl>"]
     wrapper, *others = (extraction.learned(extraction.parsed(p.replace("<li>b", "</li><li>b"))) for p in pages)

@@ -4,34 +4,35 @@ A wrapper is a regular expression without alternatives over a host's pages: a tr
 elements with text slots, in which an element may be optional or repeated. It is inferred
 by aligning one page after another with what the earlier ones have given. An element that
 is met again where another was expected makes a repeated group, one that is missing on some
-pages is optional, and a text that differs between pages becomes a slot for data. Text that
-stays the same on all pages belongs to the template.
+pages is optional, and a text that differs between pages becomes a slot for data. A text that
+stands at the same place on a large share of the host's pages belongs to the template.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.graph import stored
+
 # Elements nested deeper than this are read as siblings at this depth.
 DEPTH = 60
-# A task hands on its wrappers when it holds those of this many hosts.
-HOSTS = 2000
-# A text must be the same on this many pages of a host to count as part of the template.
+# A task hands on its wrappers after this many pages.
+PAGES = 5000
+# A text of the template is the same on this many different pages of a host, and on this share of them.
 TEMPLATE_PAGES = 3
+TEMPLATE_SHARE = 0.0
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that a text flows through; all others end a block of text.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
@@ -39,37 +40,50 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style textarea title noscript iframe template svg".split())
 _BLOCKS_END_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                           "header hr main menu nav ol p pre section table ul".split())
-# Elements, and words in class, id or role, that mark what isn't the article.
+# Elements, and whole names in class, id or role, that mark what isn't the article.
 _SIDE_TAGS = _RAW | frozenset("aside button canvas datalist dialog footer form head menu nav object select".split())
 _SIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disqus footer form login masthead menu modal nav navbar navigation newsletter "
     "notice notification pagination pager popup promo promoted related replies reply respond search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split())
+    "signup social sponsor sponsored subscribe toolbar widget "
+    "ad-container ad-slot ad-wrapper adsbygoogle author-box comment-form comment-list comment-respond comments-area "
+    "cookie-banner cookie-bar cookie-consent cookie-notice main-menu main-nav main-navigation nav-links nav-menu "
+    "navbar-nav newsletter-signup page-footer post-navigation related-articles related-posts share-buttons "
+    "sidebar-left sidebar-right site-footer site-navigation skip-link social-links social-share widget-area".split())
+_HEADERS = frozenset("header page-header site-header".split())
 _MAIN_TAGS = frozenset(("article", "main"))
+_NEVER_SIDE = _MAIN_TAGS | {"", "html", "body"}
 
 
 @dataclass
 class Element:
     """A page's element, or what a wrapper knows of one.
 
-    key: the tag with its class, id and role; '#' for text. n: how often it was met. text: a
-    digest of a text that was always the same, null once it differs. many: it may be repeated.
+    key: the tag with its classes; '#' for text. n: how often it was met, in a wrapper on how
+    many pages. text: a digest of a text that was always the same, null once it differs. many:
+    it may be repeated. texts: on how many pages each text stood here. names: a page's names
+    in class, id and role. holds_main: an article or main element lies inside.
     """
 
     key: str
     n: int = 1
     many: bool = False
-    text: str | None = None
+    text: int | None = None
     kids: list[Element] = field(default_factory=list)
     words: str = ""
+    texts: Counter[int] = field(default_factory=Counter)
+    names: frozenset[str] = frozenset()
+    holds_main: bool = False
+
+    @property
+    def tag(self) -> str:
+        return self.key.partition(" ")[0]
 
-    def packed(self) -> list:
-        return [self.key, self.n, self.many, self.text, [x.packed() for x in self.kids]]
 
-    @classmethod
-    def unpacked(cls, x: list) -> Element:
-        return cls(*x[:4], [cls.unpacked(y) for y in x[4]])
+def digest(text: str, place: int = 0) -> int:
+    data = place.to_bytes(8, "little", signed=True) + text.encode("utf-8", "replace")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
 def parsed(page: str) -> Element:
@@ -104,10 +118,16 @@ def parsed(page: str) -> Element:
         if tag in _BLOCKS_END_P and "p" in tags[-4:]:
             cut = len(tags) - 1 - tags[::-1].index("p")
             del tags[cut:], open_elements[max(cut, 1):]
-        names = " ".join(x for m in _NAMES.findall(attributes) for x in m if x)
-        names = " ".join(sorted(set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))))
-        element = Element(f"{tag} {names}".strip())
+        names = {kind.lower(): "".join(values).lower().split() for kind, *values in _NAMES.findall(attributes)}
+        # What names a single page, such as an id or the classes of its body, is no part of the key.
+        classes = [] if tag in _NEVER_SIDE else sorted(set(names.get("class", ())))
+        element = Element(" ".join((tag, *classes)), names=frozenset(re.findall("[a-z]+", " ".join(x for some in names.values() for x in some))))
         open_elements[-1].kids.append(element)
+        if tag in _MAIN_TAGS:
+            for outer in reversed(open_elements):
+                if outer.holds_main:
+                    break
+                outer.holds_main = True
         if tag not in _VOID and not attributes.endswith("/"):
             tags.append(tag)
             open_elements.append(element if len(open_elements) < DEPTH else open_elements[-1])
@@ -138,6 +158,7 @@ def align(wrapper: Element, page: Element) -> None:
                 again.many = True
         own = wrapper.kids[place]
         own.n, own.many = own.n + kid.n, own.many or kid.many
+        own.texts.update(kid.texts)
         if own.text != kid.text:
             own.text = None
         align(own, kid)
@@ -151,106 +172,135 @@ def learned(page: Element) -> Element:
     def digests(x: Element) -> None:
         for kid in x.kids:
             if kid.key == "#":
-                kid.text = blake2b(" ".join(kid.words.split()).encode("utf-8", "replace"), digest_size=6).hexdigest()
+                kid.text = digest(" ".join(kid.words.split())) if kid.text is None else kid.text
+                kid.texts = Counter((kid.text,))
             digests(kid)
 
+    def once(x: Element) -> None:
+        for kid in x.kids:
+            kid.n, kid.texts = 1, Counter(set(kid.texts))
+            once(kid)
+
     digests(page)
     align(wrapper, page)
+    once(wrapper)
     return wrapper
 
 
-def is_side(key: str, in_main: bool) -> bool:
+def is_side(x: Element, in_main: bool, clear: set[str]) -> bool:
     """Whether an element holds something other than the article; a header inside it is its title."""
-    tag, *names = key.split()
-    return tag in _SIDE_TAGS or not _SIDE_NAMES.isdisjoint(names) or (
-        not in_main and (tag == "header" or "header" in names) and tag not in ("body", "html"))
+    tag = x.tag
+    if not tag:
+        return False
+    return tag in _SIDE_TAGS or not _SIDE_NAMES.isdisjoint(x.names) or (
+        not in_main and tag not in ("html", "body") and (tag == "header" or not _HEADERS.isdisjoint(x.names)))
+
+
+def clear_main(page: Element) -> set[str]:
+    """Which of article and main the page has outside of side elements."""
+    found, todo = set(), [(page, False)]
+    while todo:
+        x, in_main = todo.pop()
+        if x.tag in _MAIN_TAGS:
+            found.add(x.tag)
+            in_main = True
+        if x.holds_main:
+            todo.extend((k, in_main) for k in x.kids if (k.holds_main or k.tag in _MAIN_TAGS)
+                        and not is_side(k, in_main, {"article"}))
+    return found
+
+
+def blocks(page: Element) -> list[tuple[int, str]]:
+    """(place, text) of the blocks that can belong to the article, in page order.
+
+    A place is a digest of the keys from the root down. Where a page has an article or main
+    element, only what lies inside counts.
+    """
+    clear = clear_main(page) if page.holds_main else set()
+    found: list[tuple[int, str]] = []
+    words: list[str] = []
+    # An element's end is a null with the place of its text.
+    todo: list[tuple[Element | None, int, bool]] = [(None, 0, False), (page, 0, not page.holds_main)]
+    while todo:
+        x, place, counts = todo.pop()
+        if x is not None and x.key == "#":
+            if counts:
+                words.append(html.unescape(x.words))
+            continue
+        inline = x is not None and x.tag in _INLINE
+        if x is not None and not inline and x.tag in _VOID:
+            words.append(" ")  # a line break or picture parts words, not blocks
+            continue
+        if not inline:
+            if text := " ".join("".join(words).split()):
+                found.append((place, text))
+            words.clear()
+        if x is None or is_side(x, counts and page.holds_main, clear):
+            continue
+        own = place if inline or not x.key else digest(x.key, place)
+        if not inline:
+            todo.append((None, own, counts))
+        todo.extend((k, own, counts or x.tag in _MAIN_TAGS) for k in reversed(x.kids))
+    return found
 
 
-def main_text(page: Element, wrapper: Element | None) -> str:
-    """The article's blocks in page order, joined by one space.
+def main_text(page: Element, template: set[int]) -> str:
+    """The article's blocks in page order, joined by one space, without those of the template.
 
-    Where a page has an article or main element, only those count. Elsewhere a block that the
-    wrapper has seen unchanged on several pages belongs to the template and is left out, if
-    the pages differ in other places.
+    If these are more than half of the text, the host's pages are versions of one text, and
+    it stays whole.
     """
-    blocks: list[list[str]] = [[]]
+    found = blocks(page)
+    whole = " ".join(text for _, text in found)
+    own = " ".join(text for place, text in found if digest(text, place) not in template) if template and not page.holds_main else whole
+    return own if 2 * len(own) >= len(whole) else whole
 
-    def has_main(x: Element) -> bool:
-        return any(k.key.split()[0] in _MAIN_TAGS or has_main(k) for k in x.kids
-                   if k.key != "#" and not is_side(k.key, False))
 
-    def varies(x: Element) -> bool:
-        return any((k.key == "#" and k.text is None) or (k.key != "#" and not is_side(k.key, False) and varies(k))
-                   for k in x.kids)
+def templates(pages: DataFrame, host: Column, page: Column) -> DataFrame:
+    """(host, template): digests of the texts that the wrapper of each host has fixed.
 
-    restricted = has_main(page)
-    templated = not restricted and wrapper is not None and varies(wrapper)
-
-    def same(block: Element) -> bool:
-        return all(k.text is not None if k.key == "#" else same(k) for k in block.kids
-                   if k.key == "#" or k.key.split()[0] in _INLINE)
-
-    def read(x: Element, known: Element | None, in_main: bool, fixed: bool) -> None:
-        at = 0
-        for kid in x.kids:
-            place = find(known.kids, at, kid.key) if known else -1
-            own = known.kids[place] if place >= 0 else None
-            at = place + (not own.many) if own else at
-            if kid.key == "#":
-                if (in_main or not restricted) and not fixed:
-                    blocks[-1].append(html.unescape(kid.words))
-                continue
-            tag = kid.key.split()[0]
-            if tag not in _INLINE:
-                blocks.append([])
-            if not is_side(kid.key, in_main):
-                block = fixed if tag in _INLINE else (
-                    templated and own is not None and own.n >= TEMPLATE_PAGES and same(own))
-                read(kid, own, in_main or tag in _MAIN_TAGS, block)
-            if tag not in _INLINE:
-                blocks.append([])
-
-    read(page, wrapper, False, False)
-    return " ".join(text for block in blocks if (text := " ".join("".join(block).split())))
-
-
-def wrappers(pages: DataFrame, host: Column, page: Column) -> DataFrame:
-    """(host, wrapper) from all pages of each host.
-
-    Each task aligns the pages it reads and hands on one wrapper for each host. These are
-    aligned in two steps, so that a host with very many pages is no large group either.
+    ``host`` is a number. Each task aligns pages to
+    wrappers, and what these know of each text is summed up over all tasks, so no task gets
+    all pages of a host. Only texts that stand on a large share of the pages are kept, which
+    are no more than a few pages have.
     """
 
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = [[x for place, text in blocks(parsed(value.as_py())) for x in (place, digest(text, place))]
+                     for value in rows.column(1)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "outline"])
+
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Element] = {}
+        known: dict[int, Element] = {}
 
         def batch() -> pa.RecordBatch:
-            packed = [json.dumps(x.packed()) for x in known.values()]
-            return pa.RecordBatch.from_arrays([pa.array(known, pa.string()), pa.array(packed, pa.string())],
-                                              ["host", "wrapper"])
+            rows = [(name, None, x.n) for name, x in known.items()]
+            rows += [(name, text, n) for name, x in known.items() for block in x.kids for text, n in block.kids[0].texts.items()]
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ((), (), ()))],
+                                              ["host", "text", "n"])
 
+        seen = 0
         for rows in batches:
-            for name, text in zip(rows.column(0), rows.column(1)):
-                found = learned(parsed(text.as_py()))
-                if (own := known.setdefault(name.as_py(), found)) is not found:
+            for name, items in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+                found = learned(Element("", kids=[Element(str(place), kids=[Element("#", text=text)])
+                                                  for place, text in zip(items[::2], items[1::2])]))
+                if (own := known.setdefault(name, found)) is not found:
                     own.n += found.n
                     align(own, found)
-                if len(known) >= HOSTS:
+                seen += 1
+                if seen % PAGES == 0:
                     yield batch()
                     known.clear()
         yield batch()
 
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        first, *others = (Element.unpacked(json.loads(x)) for x in sorted(group["wrapper"]))
-        for other in others:
-            first.n += other.n
-            align(first, other)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps(first.packed())]})
-
-    parts = pages.select(host.alias("host"), page.alias("page")).dropna().mapInArrow(infer, "host string, wrapper string")
-    some = F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")
-    return (parts.groupBy("host", some).applyInPandas(join, "host string, wrapper string")
-            .groupBy("host").applyInPandas(join, "host string, wrapper string"))
+    outlines = (pages.select(host.alias("host"), page.alias("page")).dropna()
+                .mapInArrow(outline, "host long, outline array<long>"))
+    met = stored(outlines.mapInArrow(infer, "host long, text long, n long").groupBy("host", "text")
+                 .agg(F.sum("n").alias("n")).where(F.col("n") >= TEMPLATE_PAGES), "templates")
+    all_pages = met.where("text is null").select("host", F.col("n").alias("pages"))
+    return (met.where("text is not null").join(all_pages, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
 def with_main_text(pages: DataFrame, host: Column, page: Column) -> DataFrame:
@@ -259,19 +309,14 @@ def with_main_text(pages: DataFrame, host: Column, page: Column) -> DataFrame:
     White space inside a block becomes one space and character references are decoded. A null
     or empty page has an empty text. A page without a host is read without a wrapper.
     """
-    found = wrappers(pages, host, page).withColumnsRenamed({"host": "_host", "wrapper": "_wrapper"})
+    number = F.when(host.isNotNull(), F.xxhash64(host))
+    found = templates(pages, number, page).withColumnsRenamed({"host": "_host", "template": "_template"})
 
     @F.arrow_udf("string")
     def read(texts: pa.Array, known: pa.Array) -> pa.Array:
-        cache: dict[str | None, Element | None] = defaultdict(lambda: None)
-        out = []
-        for text, wrapper in zip(texts, known):
-            wrapper = wrapper.as_py()
-            if wrapper is not None and wrapper not in cache:
-                cache.clear()
-                cache[wrapper] = Element.unpacked(json.loads(wrapper))
-            out.append(main_text(parsed(text.as_py() or ""), cache[wrapper]))
-        return pa.array(out, pa.string())
+        return pa.array([main_text(parsed(text.as_py() or ""), set(template.as_py() or ()))
+                         for text, template in zip(texts, known)], pa.string())
 
     own = [F.col(c) for c in pages.columns if c.lower() != "main_text"]
-    return pages.join(found, host == F.col("_host"), "left").select(*own, read(page, F.col("_wrapper")).alias("main_text"))
+    return (pages.join(found, number == F.col("_host"), "left")
+            .select(*own, read(page, F.col("_template")).alias("main_text")))
