@@ -59,6 +59,18 @@ def test_main_text_with_and_without_an_article_element(spark):
         *(f"Title & {i} First bold line {i} Café au lait {i}" for i in range(8)), "", "", "plain text", "deep"]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ('<body class="has-sidebar menu"><p>Text', "Text"),
+    ('<article class="post comments-open share"><p>Text</article><p>Other', "Text"),
+    ('<div class="widget"><form><article>Text</article></form></div>Other', "Text"),
+    ('<main>Intro<div class="widget"><article>Text</article></div><nav><article>Other</article></nav></main>', "Intro Text"),
+    ('<div class="related"><article>Other</article></div><article>Text</article>', "Text"),
+    ('<div class="ad">Other</div><div class="no-ad">Text</div><div id="comments">Other</div>', "Text"),
+])
+def test_names_do_not_hide_the_article(page, text):
+    assert extraction.main_text(extraction.parsed(page), set()) == text
+
+
 def test_template_does_not_grow_with_the_pages(spark):
     """Made-up pages, each with an element id and a class that no other has."""
     rows = [(1, f'<p>Same<h2 id="a{i}" class="b{i}">Title {i}</h2><p>Text {i}') for i in range(200)]

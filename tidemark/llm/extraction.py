@@ -121,7 +121,7 @@ def parsed(page: str) -> Element:
         names = {kind.lower(): "".join(values).lower().split() for kind, *values in _NAMES.findall(attributes)}
         # What names a single page, such as an id or the classes of its body, is no part of the key.
         classes = [] if tag in _NEVER_SIDE else sorted(set(names.get("class", ())))
-        element = Element(" ".join((tag, *classes)), names=frozenset(re.findall("[a-z]+", " ".join(x for some in names.values() for x in some))))
+        element = Element(" ".join((tag, *classes)), names=frozenset(x for some in names.values() for x in some))
         open_elements[-1].kids.append(element)
         if tag in _MAIN_TAGS:
             for outer in reversed(open_elements):
@@ -188,12 +188,19 @@ def learned(page: Element) -> Element:
 
 
 def is_side(x: Element, in_main: bool, clear: set[str]) -> bool:
-    """Whether an element holds something other than the article; a header inside it is its title."""
+    """Whether an element holds something other than the article; a header inside it is its title.
+
+    clear: which of article and main the page has outside of all such elements. Without a clear
+    article, an element around one is no side element, whatever its names. Menus and the like
+    are, if there is a clear main element.
+    """
     tag = x.tag
-    if not tag:
+    if tag in _NEVER_SIDE:
+        return False
+    if x.holds_main and "article" not in clear and (not clear or tag == "form" or tag not in _SIDE_TAGS):
         return False
     return tag in _SIDE_TAGS or not _SIDE_NAMES.isdisjoint(x.names) or (
-        not in_main and tag not in ("html", "body") and (tag == "header" or not _HEADERS.isdisjoint(x.names)))
+        not in_main and (tag == "header" or not _HEADERS.isdisjoint(x.names)))
 
 
 def clear_main(page: Element) -> set[str]:
