@@ -71,6 +71,19 @@ def test_names_do_not_hide_the_article(page, text):
     assert extraction.main_text(extraction.parsed(page), set()) == text
 
 
+def main_texts(spark, pages):
+    table = spark.createDataFrame([(i, "a", p) for i, p in enumerate(pages)], "page_id int, host string, html string")
+    return [r.main_text for r in extraction.with_main_text(table, F.col("host"), F.col("html")).orderBy("page_id").collect()]
+
+
+def test_copies_and_repeats_on_few_pages_are_no_template(spark):
+    """Made-up pages: four copies of one, one with equal headings, and others of the same host."""
+    pages = ["<h3>Only here</h3><p>A text that has copies"] * 4 + ["<h2>Step</h2><p>One<h2>Step</h2><p>Two<h2>Step</h2><p>Three"]
+    pages += [f"<p>Page {i} of this host" for i in range(3)]
+    assert main_texts(spark, pages) == ["Only here A text that has copies"] * 4 + [
+        "Step One Step Two Step Three", *(f"Page {i} of this host" for i in range(3))]
+
+
 def test_template_does_not_grow_with_the_pages(spark):
     """Made-up pages, each with an element id and a class that no other has."""
     rows = [(1, f'<p>Same<h2 id="a{i}" class="b{i}">Title {i}</h2><p>Text {i}') for i in range(200)]

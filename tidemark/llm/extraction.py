@@ -29,7 +29,7 @@ DEPTH = 60
 PAGES = 5000
 # A text of the template is the same on this many different pages of a host, and on this share of them.
 TEMPLATE_PAGES = 3
-TEMPLATE_SHARE = 0.0
+TEMPLATE_SHARE = 0.5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -266,7 +266,7 @@ def main_text(page: Element, template: set[int]) -> str:
 def templates(pages: DataFrame, host: Column, page: Column) -> DataFrame:
     """(host, template): digests of the texts that the wrapper of each host has fixed.
 
-    ``host`` is a number. Each task aligns pages to
+    ``host`` is a number. Pages with the same text count once. Each task aligns pages to
     wrappers, and what these know of each text is summed up over all tasks, so no task gets
     all pages of a host. Only texts that stand on a large share of the pages are kept, which
     are no more than a few pages have.
@@ -302,7 +302,7 @@ def templates(pages: DataFrame, host: Column, page: Column) -> DataFrame:
         yield batch()
 
     outlines = (pages.select(host.alias("host"), page.alias("page")).dropna()
-                .mapInArrow(outline, "host long, outline array<long>"))
+                .mapInArrow(outline, "host long, outline array<long>").distinct())
     met = stored(outlines.mapInArrow(infer, "host long, text long, n long").groupBy("host", "text")
                  .agg(F.sum("n").alias("n")).where(F.col("n") >= TEMPLATE_PAGES), "templates")
     all_pages = met.where("text is null").select("host", F.col("n").alias("pages"))
