@@ -84,6 +84,13 @@ def test_copies_and_repeats_on_few_pages_are_no_template(spark):
         "Step One Step Two Step Three", *(f"Page {i} of this host" for i in range(3))]
 
 
+def test_notice_inside_articles_is_template(spark):
+    """Made-up articles with one notice among their paragraphs, and ids of their own."""
+    pages = [f'<article id="n{i}"><h2 id="h{i}">Title {i}</h2><p>First part of text {i}<p>Read <b>our</b> letter<p>End {i}</article>'
+             for i in range(6)]
+    assert main_texts(spark, pages) == [f"Title {i} First part of text {i} End {i}" for i in range(6)]
+
+
 def test_template_does_not_grow_with_the_pages(spark):
     """Made-up pages, each with an element id and a class that no other has."""
     rows = [(1, f'<p>Same<h2 id="a{i}" class="b{i}">Title {i}</h2><p>Text {i}') for i in range(200)]

@@ -259,7 +259,7 @@ def main_text(page: Element, template: set[int]) -> str:
     """
     found = blocks(page)
     whole = " ".join(text for _, text in found)
-    own = " ".join(text for place, text in found if digest(text, place) not in template) if template and not page.holds_main else whole
+    own = " ".join(text for place, text in found if digest(text, place) not in template) if template else whole
     return own if 2 * len(own) >= len(whole) else whole
 
 
