@@ -71,6 +71,12 @@ def test_names_do_not_hide_the_article(page, text):
     assert extraction.main_text(extraction.parsed(page), set()) == text
 
 
+def test_articles_and_menus_at_any_depth():
+    deep = "<div>" * 2000
+    for page in (f"Other{deep}<article><p>Text</p><nav>Menu</nav></article>", f"{deep}<p>Text</p><footer>End</footer>"):
+        assert extraction.main_text(extraction.parsed(page), set()) == "Text"
+
+
 def main_texts(spark, pages):
     table = spark.createDataFrame([(i, "a", p) for i, p in enumerate(pages)], "page_id int, host string, html string")
     return [r.main_text for r in extraction.with_main_text(table, F.col("host"), F.col("html")).orderBy("page_id").collect()]

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.graph import stored
 
-# Elements nested deeper than this are read as siblings at this depth.
-DEPTH = 60
 # A task hands on its wrappers after this many pages.
 PAGES = 5000
 # A text of the template is the same on this many different pages of a host, and on this share of them.
@@ -130,7 +128,7 @@ def parsed(page: str) -> Element:
                 outer.holds_main = True
         if tag not in _VOID and not attributes.endswith("/"):
             tags.append(tag)
-            open_elements.append(element if len(open_elements) < DEPTH else open_elements[-1])
+            open_elements.append(element)
             raw = tag if tag in _RAW else None
     if not raw:
         add_text(page[at:])
