@@ -172,6 +172,16 @@ def test_few_vectors_are_all_found(spark):
     assert neighbours.nearest(table.where("vec_id < 0"), F.lit(True), 5).count() == 0
 
 
+def test_repeated_rows_of_a_neighbour_take_one_place(spark):
+    """Made-up vectors at growing angles to the query's; the nearest ones have many rows."""
+    rows = [(i, [float(np.cos(i / 20)), float(np.sin(i / 20))]) for i in range(12) for _ in range(7 if i in (1, 2) else 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for some in (table, table.where("vec_id < 7")):
+        found = neighbours.nearest(some, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+        assert [(r.rank, r.vec_id) for r in found] == [(i, i) for i in range(1, 6)]
+        assert [r.score for r in found] == pytest.approx([np.cos(i / 20) for i in range(1, 6)])
+
+
 @pytest.fixture(scope="module")
 def ranks_path():
     folder = os.environ.get("TOKENIZER_DIR")

@@ -131,9 +131,12 @@ def _nearest_in_blocks(index: DataFrame, queries: DataFrame, k: int) -> DataFram
                 asked, found = np.flatnonzero(asks), np.flatnonzero(~asks)
                 found = found[np.argsort(ids[found], kind="stable")]
                 scores = np.einsum("id,jd->ij", units[asked], units[found], optimize=True)
-                scores[ids[asked][:, None] == ids[found][None, :]] = -np.inf
+                near, starts = np.unique(ids[found], return_index=True)
+                if len(near) < len(found):  # rows that share an id take one place of the k
+                    scores = np.maximum.reduceat(scores, starts, axis=1)
+                scores[ids[asked][:, None] == near[None, :]] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                out = pd.DataFrame({"query_id": np.repeat(ids[asked], best.shape[1]), "vec_id": ids[found][best.ravel()],
+                out = pd.DataFrame({"query_id": np.repeat(ids[asked], best.shape[1]), "vec_id": near[best.ravel()],
                                     "score": np.take_along_axis(scores, best, axis=1).ravel()})
                 yield out[out["score"] > -np.inf]
 
