@@ -14,9 +14,15 @@ from tidemark.llm.graph import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps documents whose language can be told; those without a letter go."""
+    """Keeps documents whose language can be told; those without a letter go.
+
+    Without labelled documents to learn from, every text with a letter stays.
+    """
     jobs.small_batches(spark)
-    found = language.predicted(F.col("text"), jobs.document_language_model(docs))
+    model = jobs.document_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predicted(F.col("text"), model)
     return docs.where(found["lang"] != language.UNDETERMINED)
 
 
