@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    bpe, byte_repeats, extraction, language, mixing, neighbours, simhash, substrings, urls, vectors,
+    bpe, byte_repeats, divergence, extraction, language, lines, mixing, neighbours, phrases, simhash, substrings, urls,
+    vectors,
 )
 
 SHINGLE_WORDS = 4
@@ -129,3 +130,20 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicates of every vector among those with its label."""
     return vectors.near_duplicates(_table(spark, root, "embeddings"), LEAST_COSINE)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's strongest phrases of two and three words."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their terms, and by which."""
+    return divergence.audited(_table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document stand in many others too, and a digest of the rest."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return (lines.without_repeats(docs).select("doc_id", "lines.n_lines", "lines.n_dropped",
+            F.sha2(lines.kept_text(F.col("text"), F.col("lines.keep")), 256).alias("kept_sha256")))
