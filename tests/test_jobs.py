@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from tidemark.plans import capture_jobs, log_jobs
 from tidemark.sources import logs as L
+from tidemark.sources import versions as V
 
 
 def test_enrich_job_publishes_output_and_misses_atomically(spark, sf001, scratch):
@@ -65,8 +66,7 @@ def test_document_sink_adds_nothing_on_replay(spark, sf001, scratch):
 
 def test_compaction_and_partitioning_written(spark, sf001, scratch):
     log_jobs.run_compact_user_log_job(spark, sf001, f"{scratch}/compacted")
-    compacted = L.read_published(spark, f"{scratch}/compacted",
-                                 log_jobs.compact_user_log_job(spark, sf001).schema).drop("batch")
+    compacted = V.read(spark, f"{scratch}/compacted")
     assert_same(compacted.select("key", "value").where("value IS NOT NULL"),
                 log_jobs.latest_by_key(spark, sf001).select("key", "value").toPandas())
     log_jobs.run_partition_events_by_key_job(spark, sf001, f"{scratch}/parts", n=4)
@@ -84,19 +84,14 @@ def test_compaction_and_partitioning_written(spark, sf001, scratch):
 
 
 def test_snapshot_consumer_commits_positions(spark, sf001, scratch):
-    log_jobs.run_snapshot_consumer_job(spark, sf001, scratch)
-    snap = L.read_published(spark, f"{scratch}/snapshot", "key string, value string").drop("batch")
+    snap = log_jobs.run_snapshot_consumer_job(spark, sf001, scratch)
     assert_same(snap, log_jobs.snapshot_consumer_job(spark, sf001).toPandas())
-    second_batch = log_jobs.run_snapshot_consumer_job(spark, sf001, scratch)
     # The log did not grow, so the resumed group consumes nothing the second time.
-    second = L.read_published(spark, f"{scratch}/snapshot", "key string, value string")
-    assert second.where(F.col("batch") == second_batch).count() == 0
-    positions = L.read_published(spark, f"{scratch}/positions",
-                                 "group_id string, topic string, partition int, next_offset long")
+    assert log_jobs.run_snapshot_consumer_job(spark, sf001, scratch).count() == 0
     users = pd.read_parquet(f"{sf001}/user_log.parquet")
     ends = users.groupby("partition")["offset"].max() + 1
-    for r in positions.collect():
-        assert r["next_offset"] <= ends[r["partition"]]
+    own = V.read(spark, scratch, "positions").where("group_id = 'name-consumer'").collect()
+    assert len(own) == len(ends) and all(r["next_offset"] <= ends[r["partition"]] for r in own)
 
 
 def test_state_store_report(spark, sf001, scratch):

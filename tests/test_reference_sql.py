@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tidemark.plans import capture_jobs, log_jobs, parcel_jobs, search_jobs, stream_jobs
+from tidemark.plans import capture_jobs, log_jobs, parcel_jobs, search_jobs, stream_jobs, table_jobs, usage_jobs
 
 PAIRS = [
     (log_jobs.latest_by_key, log_jobs.LATEST_BY_KEY_SQL),
@@ -65,6 +65,14 @@ PAIRS = [
     (capture_jobs.enrich_captured_users_job, capture_jobs.ENRICH_CAPTURED_USERS_SQL),
     (capture_jobs.capture_users_job, capture_jobs.CAPTURE_USERS_SQL),
     (capture_jobs.publish_users_atomic_job, capture_jobs.PUBLISH_USERS_ATOMIC_SQL),
+    (log_jobs.last_stable_offsets, log_jobs.LAST_STABLE_OFFSETS_SQL),
+    (table_jobs.committed_users_table_job, table_jobs.COMMITTED_USERS_TABLE_SQL),
+    (table_jobs.sync_users_log_job, table_jobs.SYNC_USERS_LOG_SQL),
+    (table_jobs.recover_missed_events_job, table_jobs.RECOVERED_EVENTS_SQL),
+    (usage_jobs.user_sessions, usage_jobs.USER_SESSIONS_SQL),
+    (usage_jobs.user_retention, usage_jobs.USER_RETENTION_SQL),
+    (parcel_jobs.hours_in_status, parcel_jobs.HOURS_IN_STATUS_SQL),
+    (parcel_jobs.archive_parcels_job, parcel_jobs.ARCHIVED_PARCELS_SQL),
     (stream_jobs.stream_table, log_jobs.LATEST_BY_KEY_SQL),
     (stream_jobs.stream_enrich_job, log_jobs.ENRICH_FIRST_SQL),
     (stream_jobs.stream_unmatched_events, log_jobs.UNMATCHED_FIRST_SQL),

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import utc_day
+from tidemark.functions.time import MICROS_PER_DAY, utc_day
 from tidemark.operators.ranking import top_k
 
 DOC_FIELDS = ("_id", "_index", "time", "status")
@@ -261,3 +261,47 @@ def parcel_status_by_day(docs: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("status").orderBy("day")
     return (changes.union(grid).groupBy("day", "status").agg(F.sum("n").alias("n"))
             .select("day", "status", F.sum("n").over(so_far).alias("parcels")).where("parcels > 0"))
+
+
+def timelines(events: DataFrame) -> DataFrame:
+    """One row per parcel: id, status and since of its latest event, events, and history from the oldest on.
+
+    ``events`` holds each event once (_id, id, time, status). Null times come first, and of events
+    at one time the smallest _id is the latest. A parcel's history becomes one array.
+    """
+    # Sorted from the latest event on, then turned round, as _id orders ties downwards.
+    entry = F.struct(latest_first_key().alias("order"), F.struct("time", "status").alias("event"))
+    history = F.reverse(F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["event"]))
+    return (events.where("id is not null").groupBy("id").agg(
+        F.min_by(F.struct("time", "status"), latest_first_key()).alias("last"), F.count("*").alias("events"),
+        history.alias("history"))
+        .select("id", "last.status", F.col("last.time").alias("since"), "events", "history"))
+
+
+def finished_parcels(docs: DataFrame, days: int) -> DataFrame:
+    """Ids of parcels whose latest document says DELIVERED and is ``days`` older than the newest of all."""
+    now = docs.select(F.max(F.unix_micros("time")))
+    latest = (docs.where("id is not null").groupBy("id")
+              .agg(F.min_by(F.struct("time", "status"), latest_first_key()).alias("last")))
+    return latest.where((F.col("last.status") == "DELIVERED") & (
+        F.unix_micros("last.time") <= now.scalar() - F.lit(days * MICROS_PER_DAY))).select("id")
+
+
+def hours_in_status(docs: DataFrame) -> DataFrame:
+    """status, parcels, hours, hours_per_parcel: the time from each instant with a document to the parcel's next.
+
+    An instant's status is that of its smallest _id. The time after the last instant has no known
+    end and doesn't count. A parcel's instants are ordered day by day, and each day's last one
+    ends with the first of the next, so a parcel with very many is spread over tasks.
+    """
+    instants = (docs.where("id is not null and time is not null").groupBy("id", "time")
+                .agg(F.min_by(F.struct("status"), "_id").alias("at"))
+                .select("id", F.unix_micros("time").alias("t"), "at.status", utc_day(F.col("time")).alias("day")))
+    first = instants.groupBy("id", "day").agg(F.min("t").alias("first"))
+    following = first.select("id", "day", F.lead("first").over(Window.partitionBy("id").orderBy("day")).alias("next_day"))
+    spent = (instants.withColumn("next", F.lead("t").over(Window.partitionBy("id", "day").orderBy("t")))
+             .join(following, ["id", "day"]).withColumn("spent", F.coalesce("next", "next_day") - F.col("t"))
+             .where("spent is not null").groupBy("status", "id").agg(F.sum("spent").alias("spent")))
+    hours = F.sum("spent") / 3_600_000_000
+    return spent.groupBy("status").agg(F.count("*").alias("parcels"), hours.alias("hours"),
+                                       (hours / F.count("*")).alias("hours_per_parcel"))

@@ -18,7 +18,9 @@ from tidemark.operators import enrich as E
 from tidemark.operators import heavy
 from tidemark.operators import tables as T
 from tidemark.plans.tables import read
+from tidemark.session import written
 from tidemark.sources import logs as L
+from tidemark.sources import versions as V
 
 def _users(spark, root) -> DataFrame:
     return read(spark, root, "user_log")
@@ -264,9 +266,10 @@ def compact_user_log_job(spark: SparkSession, root: str, tombstone_before: str |
 
 
 def run_compact_user_log_job(spark: SparkSession, root: str, out_path: str,
-                             tombstone_before: str | None = None) -> str:
-    """Write the compacted users log as a new table version (a committed batch); returns its id."""
-    return L.atomic_publish(compact_user_log_job(spark, root, tombstone_before), out_path)
+                             tombstone_before: str | None = None) -> DataFrame:
+    """Publish the compacted users log as the new version of the table at ``out_path``; returns its rows."""
+    rows = compact_user_log_job(spark, root, tombstone_before)
+    return V.publish(V.current(spark, out_path), {"rows": rows}).read(spark, "rows")
 
 
 def partition_events_by_key_job(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -370,28 +373,60 @@ def snapshot_consumer_job(spark: SparkSession, root: str, group_id: str = "name-
 
 
 def run_snapshot_consumer_job(spark: SparkSession, root: str, out_root: str,
-                              group_id: str = "name-consumer") -> str:
-    """Resume, fold, then commit: the snapshot and the new positions are published in one batch.
-
-    Positions committed by earlier runs (``<out_root>/positions``) take
-    precedence over the group's positions table. The snapshot is written
-    before the positions, so a failure between them re-reads the same records
-    next time (at-least-once).
+                              group_id: str = "name-consumer") -> DataFrame:
+    """Resume, fold, then commit: returns the map of this run's records.
+
+    Each committed record is read by exactly one run, also if its transaction commits only after
+    later records were read. The group's position (``next_offset``) stays at the first record of
+    a transaction that is still open. Records behind it that are committed are read all the same:
+    ``read_to`` says how far, and ``waiting`` which transactions were open then, so that the next
+    run takes only these from the stretch in between. All are parts of one version of the table
+    at ``out_root``, together with the map; a run that fails leaves the last version as it is.
+    The first run starts from the table of consumer positions.
     """
-    users = L.distinct_records(_users(spark, root))
-    visible = L.committed_records(users, read(spark, root, "txn_markers"))
-    committed = L.read_published(spark, f"{out_root}/positions",
-                                 "group_id string, topic string, partition int, next_offset long")
-    latest = (committed.where(F.col("group_id") == group_id)
-              .groupBy("group_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset")))
-    table = read(spark, root, "consumer_positions").join(latest, ["group_id", "topic", "partition"], "left_anti")
-    positions = table.unionByName(latest)
-    consumed = L.records_after_positions(visible, positions, "users", group_id)
-    batch = L.atomic_publish(T.key_value_snapshot(consumed), f"{out_root}/snapshot")
-    moved = L.next_positions(consumed).select(F.lit(group_id).alias("group_id"), F.lit("users").alias("topic"),
-                                              "partition", "next_offset")
-    L.atomic_publish(moved, f"{out_root}/positions", batch)
-    return batch
+    base = V.current(spark, out_root)
+    start = (read(spark, root, "consumer_positions").where(F.col("topic") == "users")
+             .groupBy("group_id", "partition").agg(F.max("next_offset").alias("next_offset"))
+             .withColumn("read_to", F.col("next_offset")))
+    positions = base.read(spark, "positions", start.schema) if base.number else start
+    own = positions.where(F.col("group_id") == group_id).drop("group_id")
+    before = base.read(spark, "waiting", "group_id string, txn_id long")
+    users = (_users(spark, root).join(F.broadcast(own), "partition", "left")
+             .where("next_offset is null or offset >= next_offset"))
+    # What is open is settled first; a transaction that ends meanwhile is left to the next run.
+    extents = written(L.transaction_extents(users, read(spark, root, "txn_markers")), "transactions")
+    waiting = extents.where("state = 'OPEN'").select("txn_id").distinct()
+    bounds = L.stable_offsets(extents)
+
+    ready = (L.distinct_records(users).join(F.broadcast(bounds.select("partition", "end_offset")), "partition")
+             .where("offset < end_offset"))
+    new = ready.where("read_to is null or offset >= read_to")
+    late = (ready.where("offset < read_to and txn_id is not null")
+            .join(before.where(F.col("group_id") == group_id).select("txn_id"), "txn_id", "left_semi"))
+    finished = extents.where("state = 'COMMIT'").select("txn_id", F.col("state").alias("outcome")).distinct()
+    consumed = L.committed_records(new.unionByName(late.select(new.columns)), finished)
+    moved = (own.join(bounds, "partition", "full").select(
+        F.lit(group_id).alias("group_id"), "partition", F.coalesce("stable_offset", "next_offset").alias("next_offset"),
+        F.greatest("end_offset", "read_to").alias("read_to")))
+    published = V.publish(base, {
+        "snapshot": T.key_value_snapshot(consumed),
+        "positions": positions.where(F.col("group_id") != group_id).unionByName(moved),
+        "waiting": before.where(F.col("group_id") != group_id).unionByName(waiting.select(F.lit(group_id).alias("group_id"), "txn_id"))})
+    return published.read(spark, "snapshot")
+
+
+def last_stable_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """How far committed readers can advance in each users-log partition, and which transaction holds them back."""
+    users = _users(spark, root).select("topic", "partition", "offset", "txn_id")
+    markers = read(spark, root, "txn_markers")
+    bounds = L.stable_offsets(L.transaction_extents(users, markers))
+    # One row for each partition of the log.
+    waiting = (L.committed_records(L.distinct_records(users), markers)
+               .join(F.broadcast(bounds.select("partition", "stable_offset")), "partition")
+               .where("offset >= stable_offset").groupBy("partition").agg(F.count("*").alias("waiting_records")))
+    return bounds.join(waiting, "partition", "left").select(
+        "partition", "end_offset", "stable_offset", "txn_id", "open_transactions",
+        F.coalesce("waiting_records", F.lit(0)).alias("waiting_records"))
 
 
 # ---------------------------------------------------------------- hot keys
@@ -626,6 +661,20 @@ SELECT key, value FROM (
 WHERE rn = 1
 """
 
+LAST_STABLE_OFFSETS_SQL = """
+WITH d AS (SELECT DISTINCT u."partition", u."offset", u.txn_id, m.outcome,
+                  u.txn_id IS NOT NULL AND m.txn_id IS NULL AS is_open
+           FROM user_log u LEFT JOIN txn_markers m ON u.txn_id = m.txn_id),
+p AS (SELECT "partition", max("offset") + 1 AS end_offset,
+             coalesce(min("offset") FILTER (WHERE is_open), max("offset") + 1) AS stable_offset,
+             arg_min(txn_id, "offset") FILTER (WHERE is_open) AS txn_id,
+             count(DISTINCT txn_id) FILTER (WHERE is_open) AS open_transactions
+      FROM d GROUP BY "partition")
+SELECT p.*, (SELECT count(*) FROM d WHERE d."partition" = p."partition" AND d."offset" >= p.stable_offset
+             AND (d.txn_id IS NULL OR d.outcome = 'COMMIT')) AS waiting_records
+FROM p
+"""
+
 LATE_USER_EVENTS_SQL = f"""
 WITH m AS ({UNMATCHED_FIRST_SQL}), {_FIRST}
 SELECT m.key, count(*) AS missed_events, min(m."timestamp") AS first_missed_at,

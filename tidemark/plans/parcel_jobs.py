@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import buckets as B
 from tidemark.operators import datasets as D
 from tidemark.plans.tables import read
-from tidemark.sources.logs import atomic_publish
+from tidemark.session import scratch_dir, written
+from tidemark.sources import versions as V
 
 
 def _docs(spark, root) -> DataFrame:
@@ -131,9 +132,43 @@ def reindex_parcels_job(spark: SparkSession, root: str) -> DataFrame:
             .select("_id", "_index", "id", "time", "status"))
 
 
-def run_reindex_parcels_job(spark: SparkSession, root: str, dataset_root: str) -> str:
-    """Publish the cleaned dataset as one version, which readers see only once it is complete; returns its id."""
-    return atomic_publish(reindex_parcels_job(spark, root), dataset_root, partition_by=["_index"])
+def run_reindex_parcels_job(spark: SparkSession, root: str, dataset_root: str) -> DataFrame:
+    """Publish the cleaned dataset, divided by generation, as the new version at ``dataset_root``; returns its rows."""
+    rows = reindex_parcels_job(spark, root)
+    return V.publish(V.current(spark, dataset_root), {"rows": rows},
+                     partition_by={"rows": ["_index"]}).read(spark, "rows")
+
+
+def parcel_timelines_job(spark: SparkSession, root: str, dataset_root: str | None = None) -> DataFrame:
+    """One document per parcel with its current status and whole history, published as a dataset of its own.
+
+    ``dataset_root`` names the dataset; without it, the documents go to a new one below the
+    checkpoint root. Searches for a current status need no grouping of events there.
+    """
+    rows = B.timelines(reindex_parcels_job(spark, root))
+    base = V.current(spark, dataset_root or scratch_dir(spark, "parcel-timelines"))
+    return V.publish(base, {"rows": rows}).read(spark, "rows")
+
+
+def archive_parcels_job(spark: SparkSession, root: str, days: int = 30, dataset_root: str | None = None) -> DataFrame:
+    """Move the documents of parcels delivered at least ``days`` ago to an archive; returns those moved now.
+
+    The dataset at ``dataset_root`` has the parts ``live`` and ``archive``, both divided by
+    generation, and readers see both change at once. Its first run takes the documents from the
+    tables, later ones from the live part. Without ``dataset_root``, a new one is made.
+    """
+    base = V.current(spark, dataset_root or scratch_dir(spark, "parcel-archive"))
+    docs = base.read(spark, "live", _docs(spark, root).schema) if base.number else _docs(spark, root)
+    finished = written(B.finished_parcels(docs, days), "finished-parcels")
+    moved = docs.join(finished, "id", "left_semi").select(docs.columns)
+    parts = {"live": docs.join(finished, "id", "left_anti").select(docs.columns), "archive": moved}
+    V.publish(base, parts, added=["archive"], partition_by=dict.fromkeys(parts, ["_index"]))
+    return moved
+
+
+def hours_in_status(spark: SparkSession, root: str) -> DataFrame:
+    """How many parcels spent time in each status, and how many hours."""
+    return B.hours_in_status(_docs(spark, root))
 
 
 def match_all(spark: SparkSession, root: str, dataset: str = "parcels") -> DataFrame:
@@ -271,3 +306,28 @@ p AS (SELECT lag(st) OVER (PARTITION BY id ORDER BY "time", _id) AS from_status,
 SELECT from_status, to_status, count(*) AS transitions FROM p WHERE from_status IS NOT NULL
 GROUP BY from_status, to_status
 """
+
+HOURS_IN_STATUS_SQL = """
+WITH s AS (SELECT id, "time", arg_min(struct_pack(v := status), _id).v AS status FROM parcel_docs
+           WHERE id IS NOT NULL AND "time" IS NOT NULL GROUP BY id, "time"),
+t AS (SELECT id, status, epoch_us(lead("time") OVER (PARTITION BY id ORDER BY "time")) - epoch_us("time") AS us FROM s)
+SELECT status, count(DISTINCT id) AS parcels, sum(us) / 3600000000.0 AS hours,
+       sum(us) / 3600000000.0 / count(DISTINCT id) AS hours_per_parcel
+FROM t WHERE us IS NOT NULL GROUP BY status
+"""
+
+PARCEL_TIMELINES_SQL = """
+WITH c AS (SELECT _id, id, "time", translate(trim(status, ' '), 'abcdefghijklmnopqrstuvwxyz',
+                                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS status FROM parcel_docs WHERE id IS NOT NULL),
+e AS (SELECT min(_id) AS _id, id, "time", status FROM c GROUP BY id, "time", status)
+SELECT id, last(status ORDER BY "time" NULLS FIRST, _id DESC) AS status,
+       last("time" ORDER BY "time" NULLS FIRST, _id DESC) AS since, count(*) AS events
+FROM e GROUP BY id
+"""
+
+ARCHIVED_PARCELS_SQL = """
+WITH l AS (SELECT id, status, "time", row_number() OVER (PARTITION BY id ORDER BY "time" DESC NULLS LAST, _id) AS rn
+           FROM parcel_docs WHERE id IS NOT NULL)
+SELECT d._id, d._index, d.id, d."time", d.status FROM parcel_docs d JOIN l ON d.id = l.id
+WHERE l.rn = 1 AND l.status = 'DELIVERED' AND l."time" <= (SELECT max("time") FROM parcel_docs) - INTERVAL 720 HOUR
+"""

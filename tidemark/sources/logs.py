@@ -94,6 +94,31 @@ def transaction_state(log: DataFrame, markers: DataFrame) -> DataFrame:
     return outside.unionByName(in_txn.select(*outside.columns))
 
 
+def transaction_extents(log: DataFrame, markers: DataFrame) -> DataFrame:
+    """Where each transaction lies: partition, txn_id, first_offset, last_offset and ``state``.
+
+    Records outside transactions are one row for each partition. Copies of records change nothing.
+    """
+    extents = log.groupBy("partition", "txn_id").agg(F.min("offset").alias("first_offset"),
+                                                     F.max("offset").alias("last_offset"))
+    return transaction_state(extents, markers)
+
+
+def stable_offsets(extents: DataFrame) -> DataFrame:
+    """How far a committed reader can advance in each partition and still miss nothing.
+
+    ``stable_offset`` is the first record of a transaction that is still open (``txn_id``), or
+    ``end_offset``, the offset behind the last record, if there is none.
+    """
+    is_open = F.col("state") == "OPEN"
+    return (extents.groupBy("partition").agg(
+        (F.max("last_offset") + 1).alias("end_offset"),
+        F.min(F.when(is_open, F.struct("first_offset", "txn_id"))).alias("_open"),
+        F.count_if(is_open).alias("open_transactions"))
+        .select("partition", "end_offset", F.coalesce("_open.first_offset", "end_offset").alias("stable_offset"),
+                "_open.txn_id", "open_transactions"))
+
+
 def records_after_positions(log: DataFrame, positions: DataFrame, topic: str,
                             group_id: str) -> DataFrame:
     """Records at or past a consumer group's committed position, per partition.
