@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import base64
 import os
 import random
@@ -210,3 +211,19 @@ def test_tokens_are_those_of_the_tokenizer_library(spark, ranks_path):
         words = [b"".join(library.decode_single_token_bytes(i) for i in ids[a:b])
                  for a, b in zip(first, [*first[1:], len(ids)])]
         assert b"".join(words) == row.back and all(words)
+
+
+def test_page_of_unclosed_tags_is_read_quickly():
+    for broken in ("<a ", "<a x='1' ", "<a", "<!x ", "<?x "):
+        start = time.monotonic()
+        extraction.parsed(broken * (1_000_000 // len(broken)))
+        assert time.monotonic() - start < 10
+
+
+def test_short_article_loses_the_long_menu_of_its_host(spark):
+    """The menu has no telling names; pages are made up for the test."""
+    menu = "".join(f"<div class='k'>Entry number {i} of the long list</div>" for i in range(30))
+    rows = [(i, f"{menu}<div class='t'>Text {i}</div>", "h", [1]) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, host string, template array<int>")
+    found = extraction.with_main_text(pages, F.col("host"), F.col("html")).collect()
+    assert {(r.page_id, r.main_text, r.host) for r in found} == {(i, f"Text {i}", "h") for i in range(8)}

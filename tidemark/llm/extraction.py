@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import packed
 from tidemark.llm.graph import stored
 
 # A task hands on its wrappers after this many pages.
@@ -29,7 +30,8 @@ PAGES = 5000
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.5
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag that another one begins in is text. So an unclosed tag is read once, however many follow.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<![^<>]*>|<\?[^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that a text flows through; all others end a block of text.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -250,15 +252,8 @@ def blocks(page: Element) -> list[tuple[int, str]]:
 
 
 def main_text(page: Element, template: set[int]) -> str:
-    """The article's blocks in page order, joined by one space, without those of the template.
-
-    If these are more than half of the text, the host's pages are versions of one text, and
-    it stays whole.
-    """
-    found = blocks(page)
-    whole = " ".join(text for _, text in found)
-    own = " ".join(text for place, text in found if digest(text, place) not in template) if template else whole
-    return own if 2 * len(own) >= len(whole) else whole
+    """The article's blocks in page order, joined by one space, without those of the template."""
+    return " ".join(text for place, text in blocks(page) if digest(text, place) not in template)
 
 
 def templates(pages: DataFrame, host: Column, page: Column) -> DataFrame:
@@ -315,13 +310,13 @@ def with_main_text(pages: DataFrame, host: Column, page: Column) -> DataFrame:
     or empty page has an empty text. A page without a host is read without a wrapper.
     """
     number = F.when(host.isNotNull(), F.xxhash64(host))
-    found = templates(pages, number, page).withColumnsRenamed({"host": "_host", "template": "_template"})
+    # Once stored, the table has a known size, and Spark sends it to the pages if it is small.
+    found = stored(templates(pages, number, page), "templates")
 
     @F.arrow_udf("string")
     def read(texts: pa.Array, known: pa.Array) -> pa.Array:
         return pa.array([main_text(parsed(text.as_py() or ""), set(template.as_py() or ()))
                          for text, template in zip(texts, known)], pa.string())
 
-    own = [F.col(c) for c in pages.columns if c.lower() != "main_text"]
-    return (pages.join(found, number == F.col("_host"), "left")
-            .select(*own, read(page, F.col("_template")).alias("main_text")))
+    rows = pages.select(packed(pages, "main_text").alias("own"), number.alias("host"), page.alias("page"))
+    return rows.join(found, "host", "left").select("own.*", read("page", "template").alias("main_text"))

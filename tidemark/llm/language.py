@@ -87,8 +87,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
 
     Two passes: trigram counts per language give the classifiers, then each classifier's
     error on the same rows gives its say in decoding. Only counts reach the driver: at most
-    languages x 16,384 of them. Rows with a null text or language are left out; an empty
-    table gives a model without languages, which calls every text undetermined.
+    languages x 16,384 of them. Rows with a null text or language are left out, and so is
+    a language that only has empty texts; an empty table gives a model without languages, which calls every text undetermined.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counted = (rows.mapInArrow(_count_trigrams, "lang string, feature int, n long")
@@ -107,6 +107,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
         wrong, n = np.zeros(codes.shape[1]), 0
         for batch in batches:
             for value, label in zip(batch.column(0), batch.column(1)):
+                if label.as_py() not in row_of:
+                    continue  # all texts of this language are too short for a trigram
                 wrong += _bit_votes(value.as_py(), weights) * codes[row_of[label.as_py()]] <= 0
                 n += 1
         yield pa.RecordBatch.from_arrays(

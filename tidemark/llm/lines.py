@@ -92,6 +92,7 @@ def without_repeats(docs: DataFrame, shortest: int = 40, documents: int = 5, tex
                                               F.sum(F.bit_count("bits")).alias("n_dropped")), "line-bitmaps")
     rows = docs.select(packed(docs, "lines").alias("own"), F.col(text).alias("text"),
                        F.xxhash64(doc_id, text).alias("row"))
-    return rows.join(bitmaps, "row", "left").select("own.*", F.struct(
+    # Dealt out by row at any size: sent to all tasks, the bitmaps would outgrow them at some point.
+    return rows.join(bitmaps.hint("merge"), "row", "left").select("own.*", F.struct(
         F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"), "keep").alias("lines"))

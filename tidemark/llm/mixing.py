@@ -145,8 +145,8 @@ def mixed(docs: DataFrame, sources: Column, size: Column, key: Column, weights:
             .where("rest > 0 and running - size / 2 <= rest").groupBy("pattern").agg(F.max("slice").alias("last"))
             .collect()}
     chosen = _local(docs, [(*p[:4], last.get(p[0], -1)) for p in plan], [*columns[:4], "last"])
-    copies = F.least(F.col("times") + (part <= F.col("last")).cast("int"), F.lit(most))
+    copies = F.least(chosen["times"] + (part <= chosen["last"]).cast("int"), F.lit(most))
     kept = [docs[c] for c in docs.columns if c.lower() != "mix"]
-    return (docs.join(chosen, pattern == F.col("_pattern"))
+    return (docs.join(chosen, pattern == chosen["_pattern"])
             .select(*kept, F.struct(size.alias("size"), chosen["source_size"], chosen["target"],
                                     copies.alias("copies")).alias("mix")))

@@ -33,7 +33,7 @@ FILTER_BITS = 1 << 25
 # Texts of a language are worked on together, in stretches of about this many bytes.
 STRETCH_BYTES = 1 << 20
 MOST_HELD_BYTES = 8 << 20
-MOST_PAIRS = 1 << 20
+MOST_PAIRS = 1 << 19
 PAIRS = "unit long, first long, second long, n long"
 SCORE_UNIT = 1_000_000
 

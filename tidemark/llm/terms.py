@@ -18,9 +18,9 @@ from tidemark.llm.substrings import BYTE_CODES, running_sums, stretch_hashes
 LOWER_CASE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SPACE, BREAK = 1, 2
 # A longer text is worked on in pieces of about this many bytes, so that its length doesn't set the memory.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 # A task hands on its counts when it holds this many.
-MOST_HELD = 1 << 20
+MOST_HELD = 1 << 19
 
 
 def byte_kinds(spaces: bytes, breaks: bytes = b"") -> np.ndarray:
