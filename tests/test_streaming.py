@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same
-from tidemark.plans import log_jobs, parcel_jobs, stream_jobs
+from tidemark.plans import log_jobs, parcel_jobs, search_jobs, stream_jobs
 from tidemark.streaming.enrich import MISSED, read_enriched
 from tidemark.streaming.sinks import read_batches, write_batch
 
@@ -263,3 +263,48 @@ def test_copy_in_a_later_batch_is_not_emitted_twice(spark, scratch):
     stream_jobs.run_stream_enrich_job(spark, feed, out, "latest")
     raw = sorted(r["value"] for r in read_enriched(spark, out).collect())
     assert raw == ["User Ann sent e1", "User Ann sent e2"]
+
+
+def test_event_waits_for_every_partition_of_the_users_log(spark, scratch):
+    """A user who arrives late in another partition is still met; all rows are made up for the test."""
+    log = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+
+    def add(name, rows):
+        at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+        rows = [(k, v, "t", p, o, at + dt.timedelta(seconds=t)) for k, v, p, o, t in rows]
+        spark.createDataFrame(rows, log).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+
+    def run(complete=False):
+        stream_jobs.run_stream_enrich_job(spark, scratch, f"{scratch}/out", complete=complete, partitions=2)
+        return sorted(r["value"] for r in read_enriched(spark, f"{scratch}/out").collect())
+
+    add("user_log", [("a", "Ann", 0, 0, 0), ("a", "Anna", 0, 1, 50)])
+    add("event_log", [("b", "e0", 0, 0, 30), ("a", "e1", 0, 1, 10)])
+    assert run() == []
+    add("user_log", [("b", "Bo", 1, 0, 20)])
+    assert run() == ["User Ann sent e1"]
+    add("user_log", [("c", "Cy", 1, 1, 40)])
+    assert run() == run(complete=True) == ["User Ann sent e1", "User Bo sent e0"]
+    assert read_enriched(spark, f"{scratch}/out", MISSED).count() == 0
+
+
+def test_standing_searches_find_what_their_queries_find(spark, sf001, scratch):
+    _cut_rows(f"{sf001}/tweet_docs.parquet", f"{scratch}/in/tweet_docs.parquet", 3)
+    searches = stream_jobs.SEARCHES | {"nobody": {"match": {"text": "..."}}}
+    for _ in range(2):  # a second run reports nothing again
+        stream_jobs.run_stream_search_alerts_job(spark, f"{scratch}/in", scratch, searches, files_per_trigger=1)
+    found = read_batches(spark, f"{scratch}/alerts", "search string, _id string").toPandas()
+    single = {"author": search_jobs.term_query(spark, sf001), "located": search_jobs.exists_query(spark, sf001),
+              "place": search_jobs.match_query(spark, sf001, "User.Location", "United States"),
+              "exact_place": search_jobs.term_query(spark, sf001, "User.Location", "United States"),
+              "a_names": search_jobs.regexp_query(spark, sf001)}
+    want = sorted((name, r["_id"]) for name, rows in single.items() for r in rows.collect())
+    assert sorted(zip(found["search"], found["_id"])) == want and len({name for name, _ in want}) > 2
+
+
+def _cut_rows(src: str, dst: str, files: int) -> None:
+    os.makedirs(dst)
+    table = pq.read_table(src)
+    step = len(table) // files + 1
+    for i in range(files):
+        pq.write_table(table.slice(i * step, step), f"{dst}/part-{i}.parquet")

@@ -129,6 +129,13 @@ def clause(docs: DataFrame, spec: dict, scored: bool = True) -> tuple[Column, Co
 
 # ---------------------------------------------------------------- queries
 
+def search_alerts(docs: DataFrame, searches: dict[str, dict]) -> DataFrame:
+    """search, _id: which of the named clauses find which documents, in one pass over tables or streams."""
+    names = [F.when(clause(docs, spec, scored=False)[0], F.lit(name)) for name, spec in searches.items()]
+    found = F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+    return docs.select(F.explode(found).alias("search"), "_id")
+
+
 def term_filter(docs: DataFrame, field: str, value: str) -> DataFrame:
     """Documents whose keyword field equals ``value`` exactly (unscored): _id."""
     pred, _ = term_clause(docs, field, value, scored=False)

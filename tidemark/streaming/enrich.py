@@ -7,6 +7,9 @@ until the users log has been read past its time, and meets the user current at t
 
 Below ``root``: ``users`` and ``events`` hold the logs as read, ``steps`` what each release
 step has decided, in one commit, and ``checkpoints`` the streams' positions.
+
+A log's partitions are read at their own pace. The users log has been read past an instant only
+once each of its partitions has.
 """
 
 from __future__ import annotations
@@ -29,19 +32,21 @@ MATCHED, MISSED, WAITING, SEEN = "matched", "missed", "waiting", "seen"
 STEPS = f"{EVENTS}, state string"
 
 
-def run_enrichment(users: DataFrame, events: DataFrame, root: str, look_up: LOOK_UP, complete: bool = True) -> None:
+def run_enrichment(users: DataFrame, events: DataFrame, root: str, look_up: LOOK_UP, complete: bool = True,
+                   partitions: int = 1) -> None:
     """Read what both streams have, then match the events that are due; call it again to go on.
 
     ``look_up(events, users)`` gives the events with ``user`` and ``matched``. With ``complete``
-    the logs have been read to an agreed end and no event waits; without it, events at or after
-    the newest user record wait for a later run.
+    the logs have been read to an agreed end and no event waits. Without it, an event waits for a
+    later run until each of the users log's ``partitions`` has a record after it.
     """
     consume(users, f"{root}/users", f"{root}/checkpoints/users")
     consume(enrichable_events(events), f"{root}/events", f"{root}/checkpoints/events")
-    release(users.sparkSession, root, users.schema, look_up, complete)
+    release(users.sparkSession, root, users.schema, look_up, complete, partitions)
 
 
-def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up: LOOK_UP, complete: bool) -> None:
+def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up: LOOK_UP, complete: bool,
+            partitions: int = 1) -> None:
     """Decide the events that are due, as one committed step; a step that fails is simply repeated."""
     steps = read_batches(spark, f"{root}/steps", STEPS)
     last = steps.agg(F.max("batch")).first()[0]
@@ -56,7 +61,10 @@ def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up:
     open_events = (fresh.join(decided, ["partition", "offset"], "left_anti").select(columns)
                    .union(previous.where(F.col("state") == WAITING).select(columns)))
     users = read_batches(spark, f"{root}/users", users_schema).drop("batch")
-    read_to = users.agg(F.max("timestamp")).first()[0]
+    read_to, n_read = (users.groupBy("partition").agg(F.max("timestamp").alias("at"))
+                       .agg(F.min("at"), F.count("*")).first())
+    if n_read < partitions:
+        read_to = None
     due = F.lit(True) if complete else F.coalesce(F.col("timestamp") < F.lit(read_to), F.lit(False))
     value = F.when(F.col("matched"), format_message(F.col("user"), F.col("value"))).otherwise(F.col("value"))
     state = F.when(F.col("matched"), MATCHED).otherwise(MISSED)
