@@ -167,7 +167,7 @@ def enrich_after_compaction(spark: SparkSession, root: str,
     """The keep-first enrichment replayed against the compacted users log."""
     compacted = L.compact(_users(spark, root))
     versions = E.first_versions(T.first_by_key(compacted))
-    looked = E.enrich(_events(spark, root), versions, tombstones_delete=False, split_rows=split_rows)
+    looked = E.enrich(_events(spark, root), versions, tombstones_delete=False, split_rows=split_rows, one_version=True)
     return E.enriched_records(looked)
 
 
