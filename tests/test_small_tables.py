@@ -118,6 +118,15 @@ def test_paths_of_deeply_nested_bodies(spark):
     assert found.count() == 66
 
 
+def test_schema_of_odd_bodies(spark):
+    bodies = [None, "", "[1]", "{} x", "{}", '{"a": 1, "A": 1.0, "b": {"a": null}}', '{"a": -20, "b": {"a": [{"c": 1}]}}',
+              '{"a": 1e3, "a.b": true, "\\ud800": "x", "n": ' + "9" * 30 + "}"]
+    found = datasets.schema_discover(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert {(r["path"], r["json_type"]): r["docs"] for r in found.collect()} == {
+        ("a", "integer"): 2, ("A", "number"): 1, ("b", "object"): 2, ("b.a", "null"): 1, ("b.a", "array"): 1,
+        ("a", "number"): 1, ("a.b", "boolean"): 1, ("?", "string"): 1, ("n", "integer"): 1}
+
+
 @pytest.mark.parametrize("combine", [False, True])
 def test_any_reducer_folds_in_log_order(spark, combine):
     log = spark.createDataFrame([("a", v, "users", 0, o, at("01-01T00:00")) for o, v in enumerate("wxyz")], LOG)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import fnmatch
+import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.json import is_json_object
 
+
 def shard_stats(docs: DataFrame) -> DataFrame:
     """Documents and bytes per data file of each generation, to show skew between storage units.
 
@@ -89,43 +92,37 @@ def source_includes(docs: DataFrame, pattern: str | list[str] = "*") -> DataFram
     return docs.select(*cols)
 
 
-def _json_type(var: Column, raw: Column) -> Column:
-    t = F.schema_of_variant(var)
-    return (F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
-            .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
-            .when(raw.rlike(r"^-?[0-9]+$"), "integer").otherwise("number"))
+_JSON_TYPES = {str: "string", bool: "boolean", int: "integer", float: "number", dict: "object", list: "array",
+               type(None): "null"}
+
+
+def _typed_paths(text: str) -> set[tuple[str, str]]:
+    """The path of every key in a JSON object, at any depth, with its value's type."""
+    found, open_objects = set(), [("", json.loads(text, strict=False, parse_int=lambda digits: 0))]
+    while open_objects:
+        prefix, fields = open_objects.pop()
+        for key, value in fields.items():
+            found.add(((prefix + key).encode("utf-8", "replace").decode(), _JSON_TYPES[type(value)]))
+            if isinstance(value, dict):
+                open_objects.append((f"{prefix}{key}.", value))
+    return found
 
 
-def schema_discover(bodies: DataFrame, body_col: str = "body", id_col: str | None = None) -> DataFrame:
+def schema_discover(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Field paths and JSON value types found in JSON object bodies, with how many bodies hold each.
 
-    Each nesting level is one distributed step: the objects of the level are
-    exploded into (key, value) pairs, typed, and the object values feed the
-    next level. Array elements add no paths. Columns: path, json_type, docs.
+    Columns: path, json_type, docs. Each body is parsed once, to any depth, and counts are
+    added up before they are shuffled. Array elements add no paths; other texts than JSON
+    objects, null included, are skipped. Half a surrogate pair in a key becomes '?'.
     """
-    from tidemark.session import checkpoint_root
-
-    checkpoint_root(bodies.sparkSession)
-    doc_id = F.col(id_col) if id_col else F.monotonically_increasing_id()
-    level = (bodies.select(doc_id.alias("_doc"), F.col(body_col).alias("_text"))
-             .where(is_json_object(F.col("_text")))
-             .select("_doc", F.lit("").alias("_prefix"), "_text"))
-    found = None
-    while True:
-        # Both readings of a body are made before its keys become rows, once for each body.
-        parsed = level.select("_doc", "_prefix", F.from_json("_text", "map<string,string>").alias("_raw"),
-                              F.expr("try_variant_get(try_parse_json(_text), '$', 'map<string,variant>')").alias("_map"))
-        pairs = (parsed.select("_doc", "_prefix", "_raw", F.explode("_map").alias("_k", "_v"))
-                 .select("_doc", F.concat("_prefix", "_k").alias("path"),
-                         F.col("_raw")[F.col("_k")].alias("_rawv"), "_v"))
-        typed = pairs.select("_doc", "path", _json_type(F.col("_v"), F.col("_rawv")).alias("json_type"), "_rawv")
-        step = typed.select("_doc", "path", "json_type")
-        found = step if found is None else found.unionByName(step)
-        # Each level's objects are checkpointed, so deeper levels never recompute shallower ones.
-        level = (typed.where(F.col("json_type") == "object")
-                 .select("_doc", F.concat("path", F.lit(".")).alias("_prefix"), F.col("_rawv").alias("_text"))
-                 .checkpoint(eager=True))
-        if level.isEmpty():
-            break
-    return (found.groupBy("path", "json_type")
-            .agg(F.count_distinct("_doc").alias("docs")))
+    @F.arrow_udf("array<struct<path string, json_type string>>")
+    def paths(texts: pa.Array) -> pa.Array:
+        found = [None if text is None else
+                 [{"path": path, "json_type": kind} for path, kind in _typed_paths(text)]
+                 for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string())])))
+
+    # Texts that are no objects are null here, since Spark may hand a function rows before it filters them.
+    text = F.when(is_json_object(F.col(body_col)), F.col(body_col))
+    return (bodies.select(F.explode(paths(text)).alias("_found")).groupBy("_found.path", "_found.json_type")
+            .agg(F.count("*").alias("docs")))
