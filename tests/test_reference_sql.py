@@ -97,6 +97,10 @@ def test_hot_key_time_slices_change_nothing(spark, sf001, split_rows):
                 duck(log_jobs.ENRICHMENT_MISS_SUMMARY_SQL, sf001))
 
 
+def test_divergence_does_not_depend_on_chunk_size(spark, odd):
+    assert_same(log_jobs.first_vs_latest_divergence(spark, odd, chunk=7), duck(log_jobs.FIRST_VS_LATEST_DIVERGENCE_SQL, odd))
+
+
 def test_transitions_do_not_depend_on_bucket_size(spark, sf001):
     from tidemark.operators.buckets import status_transitions
 

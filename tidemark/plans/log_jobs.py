@@ -238,17 +238,25 @@ def events_per_user_day(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(names, ["key", "day"]).select("key", "day", "events", "name")
 
 
-def first_vs_latest_divergence(spark: SparkSession, root: str) -> DataFrame:
-    """Users whose first-known name differs from the current one (or who were deleted)."""
+def first_vs_latest_divergence(spark: SparkSession, root: str, chunk: int = T.DEFAULT_OFFSET_CHUNK) -> DataFrame:
+    """Users whose first-known name differs from the current one (or who were deleted).
+
+    Records after the first are counted for each ``chunk`` of offsets, so that no task gets a busy key whole.
+    """
     users = _users(spark, root)
     first = T.first_by_key(users).select("key", F.col("value").alias("first_value"),
                                          F.col("offset").alias("_first_offset"))
     latest = T.latest_by_key(users).select("key", F.col("value").alias("latest_value"))
+    first_chunk = F.floor(F.col("_first_offset") / F.lit(chunk))
+    begun = first.select("key", "_first_offset", first_chunk.alias("_chunk"))
+    after_first = F.col("_first_offset").isNull() | (F.col("offset") > F.col("_first_offset"))
     later = (L.distinct_records(users.where(F.col("key").isNotNull()))
-             .select("key", "offset")
-             .join(first.select("key", "_first_offset"), "key")
-             .where(F.col("offset") > F.col("_first_offset"))
-             .groupBy("key").agg(F.count(F.lit(1)).alias("updates")))
+             .select("key", "offset", F.floor(F.col("offset") / F.lit(chunk)).alias("_chunk"))
+             .join(begun, ["key", "_chunk"], "left")
+             .groupBy("key", "_chunk").agg(F.count_if(after_first).alias("_n"))
+             .join(first.select("key", first_chunk.alias("_first_chunk")), "key")
+             .where(F.col("_chunk") >= F.col("_first_chunk"))
+             .groupBy("key").agg(F.sum("_n").alias("updates")))
     return (first.join(latest, "key", "left")
             .where(F.col("latest_value").isNull() | (F.col("latest_value") != F.col("first_value")))
             .join(later, "key", "left")
