@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import divergence, lines, phrases
+from tidemark.llm.terms import term_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, lines string, n long, `key.x` string"
 WORDS = ["of", "The", "the", "née", "Éa", "x", "zebra", "a1b", "long\tword", "漢字", "q"]
@@ -155,6 +156,23 @@ def test_divergence_matches_plain_python(spark):
     assert ("dd", "s1", "pair", "s2", 0, 1) in found
 
 
+def test_counts_of_a_term_are_stored_side_by_side(spark):
+    """Otherwise every source's count of a term takes the space of a whole hash."""
+    texts = [" ".join("abcdefghijklmnopqrstuvwxyz")] * 4
+    docs = documents(spark, texts, ("aa",), ("s1", "s2", "s3", "s4")).coalesce(1)
+    counts, _ = term_counts(docs, ["lang", "source"], "text", divergence.LETTERS_ONLY)
+    units = [r.unit for r in spark.read.parquet(*counts.inputFiles()).where("term is null").collect()]
+    assert len(units) == 4 * 26
+    assert sum(a != b for a, b in zip(units, units[1:])) == 25
+
+
+def test_only_terms_near_the_top_are_looked_up_by_name(spark):
+    found = divergence.audited(documents(spark, sentences(3, 90)), top_terms=1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The names are cut down before equal ones are put together, which takes a shuffle.
+    assert re.search(r"Aggregate \[unit#\d+L, term#\d+\].*\n[^\n]*Join LeftSemi", plan)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     assert [x.count() for x in (lines.without_repeats(docs), phrases.collocations(docs), divergence.audited(docs))] == [0] * 3
