@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same
+from tidemark.operators.enrich import enrich_by_mode
 from tidemark.plans import log_jobs, parcel_jobs, search_jobs, stream_jobs
-from tidemark.streaming.enrich import MISSED, read_enriched
+from tidemark.streaming.enrich import EVENTS, MISSED, read_enriched, release, without_decided
 from tidemark.streaming.sinks import read_batches, write_batch
 
 CUTS = ["2024-01-20", "2024-02-20"]
@@ -265,6 +266,38 @@ def test_copy_in_a_later_batch_is_not_emitted_twice(spark, scratch):
     assert raw == ["User Ann sent e1", "User Ann sent e2"]
 
 
+def test_events_are_compared_only_with_decided_ones_in_reach(spark):
+    # Positions made up for the test: partition 1 is behind partition 0.
+    fresh = spark.createDataFrame([("a", "x", 0, 10, None), ("a", "y", 1, 5, None), ("a", "z", None, None, None)], EVENTS)
+
+    def decided(*places):
+        return spark.createDataFrame(places, "partition int, offset long")
+
+    def values(found):
+        return sorted(r["value"] for r in found.collect())
+
+    apart = without_decided(fresh, decided((0, 5), (0, 9), (1, 4), (None, 5), (0, None)))
+    assert values(apart) == ["x", "y", "z"]
+    assert "Join" not in apart._jdf.queryExecution().optimizedPlan().toString()
+    assert values(without_decided(fresh, decided((0, 10), (1, 4)))) == ["y", "z"]
+    assert values(without_decided(fresh.where("partition is null"), decided((0, 10)))) == ["z"]
+
+
+def test_first_step_reads_the_stored_events_only_to_match_them(spark, scratch):
+    log = "key string, value string, partition int, offset long, timestamp timestamp"
+    write_batch(spark.createDataFrame([("a", "e", 0, 0, dt.datetime(2024, 1, 2))], log), f"{scratch}/events", 0)
+    write_batch(spark.createDataFrame([("a", "Ann", 0, 0, dt.datetime(2024, 1, 1))], log), f"{scratch}/users", 0)
+    plans = []
+
+    def look_up(events, users):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        return enrich_by_mode(events, users)
+
+    release(spark, scratch, spark.createDataFrame([], log).schema, look_up, complete=True)
+    assert [r["value"] for r in read_enriched(spark, scratch).collect()] == ["User Ann sent e"]
+    assert "Join" not in plans[0]
+
+
 def test_event_waits_for_every_partition_of_the_users_log(spark, scratch):
     """A user who arrives late in another partition is still met; all rows are made up for the test."""
     log = "key string, value string, topic string, partition int, offset long, timestamp timestamp"

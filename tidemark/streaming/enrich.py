Streaming enrichment: compare events with decided ones only where copies can be

Symptom: stream_enrich_captured_job and stream_enrich_job read the stored events once more and shuffled them all before matching them.
Evidence: every step looked for copies of events decided earlier, also the first step, when there are none. Over 0.07 GB of tables, stream_enrich_job read 10.26 million rows and shuffled 278 MB, 145 MB of it for that search.
Fix: the first step skips the search. Later steps join only if a decided event lies between the first and last new offset of its partition. The latest batch comes from the file listing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 506 s, shuffle 3.06 -> 1.52 GB, spill 0.02 -> 0.02 GB, read 3.11 -> 2.93 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2050 -> 1550 s, shuffle 18.62 -> 9.10 GB, spill 0.25 -> 0.19 GB, read 18.89 -> 17.87 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 517 -> 468 s, shuffle 3.04 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.92 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import format_message
 from tidemark.operators.enrich import enrichable_events
-from tidemark.streaming.sinks import consume, read_batches, write_batch
+from tidemark.streaming.sinks import consume, last_batch, read_batches, write_batch
 
 LOOK_UP = Callable[[DataFrame, DataFrame], DataFrame]
 EVENTS = "key string, value string, partition int, offset long, timestamp timestamp"
@@ -45,21 +45,41 @@ def run_enrichment(users: DataFrame, events: DataFrame, root: str, look_up: LOOK
     release(users.sparkSession, root, users.schema, look_up, complete, partitions)
 
 
+def without_decided(fresh: DataFrame, decided: DataFrame) -> DataFrame:
+    """Fresh events without copies of records that an earlier step has decided.
+
+    A log goes on where it ended, so mostly no decided record lies between the first and last fresh
+    offset of its partition. Then there is nothing to compare, and the events needn't be shuffled.
+    """
+    # One row for each partition of the log
+    spans = [x for x in fresh.groupBy("partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+             if x.low is not None]
+    if not spans:
+        return fresh
+    # The outer bounds let the reader skip older files, the join tells the partitions apart.
+    near = decided.where(F.col("offset").between(min(x.low for x in spans), max(x.high for x in spans)))
+    span = F.broadcast(fresh.sparkSession.createDataFrame(spans, "partition int, low long, high long"))
+    in_reach = (near.join(span, "partition").where(F.col("offset").between(F.col("low"), F.col("high")))
+                .select("partition", "offset"))
+    return fresh if in_reach.isEmpty() else fresh.join(in_reach, ["partition", "offset"], "left_anti").select(fresh.columns)
+
+
 def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up: LOOK_UP, complete: bool,
             partitions: int = 1) -> None:
     """Decide the events that are due, as one committed step; a step that fails is simply repeated."""
-    steps = read_batches(spark, f"{root}/steps", STEPS)
-    last = steps.agg(F.max("batch")).first()[0]
-    previous = steps.where(F.col("batch") == F.lit(-1 if last is None else last))
-    seen = previous.where(F.col("state") == SEEN).agg(F.max("offset")).first()[0]
-    fresh = read_batches(spark, f"{root}/events", EVENTS).where(F.col("batch") > F.lit(-1 if seen is None else seen))
-    newest, low, high = fresh.agg(F.max("batch"), F.min("offset"), F.max("offset")).first()
-    # A copy of a record may arrive after the record was decided. Only offsets in reach are compared.
-    decided = (steps.where(F.col("offset").between(low, high) & (F.col("state") != SEEN))
-               .select("partition", "offset"))
     columns = [x.split()[0] for x in EVENTS.split(", ")]
-    open_events = (fresh.join(decided, ["partition", "offset"], "left_anti").select(columns)
-                   .union(previous.where(F.col("state") == WAITING).select(columns)))
+    last, newest = last_batch(spark, f"{root}/steps"), last_batch(spark, f"{root}/events")
+    open_events = read_batches(spark, f"{root}/events", EVENTS)
+    if last is None:
+        open_events = open_events.where(F.col("batch") <= F.lit(newest)).select(columns)
+    else:
+        steps = read_batches(spark, f"{root}/steps", STEPS)
+        previous = steps.where(F.col("batch") == last)
+        seen = previous.where(F.col("state") == SEEN).agg(F.max("offset")).first()[0]
+        fresh = (open_events.where(F.col("batch").between(F.lit(-1 if seen is None else seen + 1), F.lit(newest)))
+                 .select(columns))
+        open_events = (without_decided(fresh, steps.where(F.col("state") != SEEN))
+                       .union(previous.where(F.col("state") == WAITING).select(columns)))
     users = read_batches(spark, f"{root}/users", users_schema).drop("batch")
     read_to, n_read = (users.groupBy("partition").agg(F.max("timestamp").alias("at"))
                        .agg(F.min("at"), F.count("*")).first())
@@ -70,7 +90,7 @@ def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up:
     state = F.when(F.col("matched"), MATCHED).otherwise(MISSED)
     looked = look_up(open_events.where(due), users).withColumn("state", state).withColumn("value", value)
     mark = spark.range(1).select(
-        *(F.lit(newest if newest is not None else seen).alias(c) if c == "offset" else F.lit(None).alias(c)
+        *(F.lit(newest).alias(c) if c == "offset" else F.lit(None).alias(c)
           for c in columns), F.lit(SEEN).alias("state"))
     rows = (looked.select(*columns, "state").union(open_events.where(~due).withColumn("state", F.lit(WAITING)))
             .union(mark))
