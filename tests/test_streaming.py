@@ -298,6 +298,26 @@ def test_first_step_reads_the_stored_events_only_to_match_them(spark, scratch):
     assert "Join" not in plans[0]
 
 
+def test_users_are_read_only_to_match_them_once_the_logs_are_complete(spark, scratch):
+    log = "key string, value string, partition int, offset long, timestamp timestamp"
+    write_batch(spark.createDataFrame([("a", "e", 0, 0, dt.datetime(2024, 1, 2))], log), f"{scratch}/events", 0)
+    write_batch(spark.createDataFrame([("a", "Ann", 0, 0, dt.datetime(2024, 1, 1))], log), f"{scratch}/users", 0)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = []
+
+    def look_up(events, users):
+        jobs.extend(tracker.getJobIdsForGroup("users-read-once"))
+        return enrich_by_mode(events, users)
+
+    spark.sparkContext.setJobGroup("users-read-once", "")
+    try:
+        release(spark, scratch, spark.createDataFrame([], log).schema, look_up, complete=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs == []
+    assert [r["value"] for r in read_enriched(spark, scratch).collect()] == ["User Ann sent e"]
+
+
 def test_event_waits_for_every_partition_of_the_users_log(spark, scratch):
     """A user who arrives late in another partition is still met; all rows are made up for the test."""
     log = "key string, value string, topic string, partition int, offset long, timestamp timestamp"

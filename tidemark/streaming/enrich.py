Streaming enrichment: read the users' times only while events may wait

Symptom: stream_enrich_job and stream_enrich_captured_job read the stored users log twice.
Evidence: each step worked out how far the users log had been read, also when both logs were complete and no event waits. Over 0.07 GB of tables stream_enrich_job read 8,259,769 rows.
Fix: that time is looked up only if events may have to wait.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 548 -> 533 s, shuffle 3.00 -> 1.47 GB, spill 0.02 -> 0.02 GB, read 3.14 -> 2.97 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2188 -> 1767 s, shuffle 18.29 -> 8.77 GB, spill 0.25 -> 0.25 GB, read 18.91 -> 17.88 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 576 -> 472 s, shuffle 2.98 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -81,11 +81,12 @@ def release(spark: SparkSession, root: str, users_schema: T.StructType, look_up:
         open_events = (without_decided(fresh, steps.where(F.col("state") != SEEN))
                        .union(previous.where(F.col("state") == WAITING).select(columns)))
     users = read_batches(spark, f"{root}/users", users_schema).drop("batch")
-    read_to, n_read = (users.groupBy("partition").agg(F.max("timestamp").alias("at"))
-                       .agg(F.min("at"), F.count("*")).first())
-    if n_read < partitions:
-        read_to = None
-    due = F.lit(True) if complete else F.coalesce(F.col("timestamp") < F.lit(read_to), F.lit(False))
+    if complete:
+        due = F.lit(True)
+    else:
+        read_to, n_read = (users.groupBy("partition").agg(F.max("timestamp").alias("at"))
+                           .agg(F.min("at"), F.count("*")).first())
+        due = F.coalesce(F.col("timestamp") < F.lit(read_to if n_read >= partitions else None), F.lit(False))
     value = F.when(F.col("matched"), format_message(F.col("user"), F.col("value"))).otherwise(F.col("value"))
     state = F.when(F.col("matched"), MATCHED).otherwise(MISSED)
     looked = look_up(open_events.where(due), users).withColumn("state", state).withColumn("value", value)
